@@ -37,3 +37,22 @@ def archive_time(text: Column) -> Column:
     Stricter than :func:`event_time`: exactly three fraction digits.
     """
     return _parse(text, ARCHIVE_TIME_SHAPE).cast("timestamp_ntz")
+
+
+def window_end(ts: Column, seconds: int) -> Column:
+    """End of the epoch-aligned tumbling window of ``seconds`` holding ``ts``.
+
+    Plain arithmetic, null for a null time. Unlike ``window()``, it does not
+    filter out rows whose time is null, so it can sit next to counts of all
+    rows.
+    """
+    size = F.lit(seconds * 1_000_000)
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, size) + size)
+
+
+def window_start(ts: Column, seconds: int) -> Column:
+    """Start of the epoch-aligned tumbling window of ``seconds`` holding ``ts``."""
+    size = F.lit(seconds * 1_000_000)
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, size))

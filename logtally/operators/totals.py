@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.functions.times import window_start
 from logtally.schemas import ERROR_LEVELS, TOTAL, WINDOW
 
 # Window bounds in changelog messages: ISO-8601 UTC with milliseconds.
@@ -14,6 +15,13 @@ ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 TOTALS_JSON_OPTIONS = {"timestampFormat": ISO_UTC, "timeZone": "UTC"}
 
 
+def _seconds(duration: str) -> int:
+    """Length of a duration such as ``"10 minutes"`` or ``"1 hour"``, in seconds."""
+    amount, unit = duration.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+    return int(amount) * scale
+
+
 def window_counts(
     events: DataFrame,
     duration: str = WINDOW,
@@ -28,14 +36,17 @@ def window_counts(
     plan is a partial count on each input partition, one exchange on the
     group key, and a final count, so a hot center costs one partial row per
     input partition and window.
+
+    Rows without a time fall into a group with a null start whose count of
+    times is 0; that group is dropped after the aggregation. Filtering them
+    before would let the optimizer move the filter, and with it the whole
+    decoding of the time, below any exchange that spreads the input.
     """
-    counted = (
-        events.where(F.col(time).isNotNull())
-        .groupBy(F.window(time, duration).alias("w"), *keys)
-        .agg(F.count(F.lit(1)).alias(name))
-    )
-    return counted.select(
-        F.col("w.start").alias("start"), F.col("w.end").alias("end"), *keys, name
+    seconds = _seconds(duration)
+    start = window_start(F.col(time), seconds)
+    counted = events.groupBy(start.alias("start"), *keys).agg(F.count(time).alias(name))
+    return counted.where(F.col(name) > 0).select(
+        "start", (F.col("start") + F.make_dt_interval(secs=F.lit(seconds))).alias("end"), *keys, name
     )
 
 
@@ -47,18 +58,16 @@ def error_counts(
     level: str = "logLevel",
 ) -> DataFrame:
     """Per window and keys: ``total`` rows, ``errors`` (ERROR or FATAL), and the share."""
-    is_error = F.col(level).isin(*ERROR_LEVELS)
-    counted = (
-        events.where(F.col(time).isNotNull())
-        .groupBy(F.window(time, duration).alias("w"), *keys)
-        .agg(
-            F.count(F.lit(1)).alias("total"),
-            F.count(F.when(is_error, F.lit(1))).alias("errors"),
-        )
+    seconds = _seconds(duration)
+    start = window_start(F.col(time), seconds)
+    is_error = F.col(level).isin(*ERROR_LEVELS) & F.col(time).isNotNull()
+    counted = events.groupBy(start.alias("start"), *keys).agg(
+        F.count(time).alias("total"),
+        F.count(F.when(is_error, F.lit(1))).alias("errors"),
     )
-    return counted.select(
-        F.col("w.start").alias("start"),
-        F.col("w.end").alias("end"),
+    return counted.where(F.col("total") > 0).select(
+        "start",
+        (F.col("start") + F.make_dt_interval(secs=F.lit(seconds))).alias("end"),
         *keys,
         "total",
         "errors",

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from logtally.operators.changelog import keep_centers
 from logtally.plans.inputs import tables
+from logtally.plans.reference_sql import DECODED_MESSAGES_CTE, with_ctes
 from logtally.plans.topic import topic_window_counts
 from logtally.schemas import WINDOW_SECONDS
 
-TEN_MINUTES = F.expr("INTERVAL 10 MINUTES")
+def _ten() -> F.Column:
+    return F.expr("INTERVAL 10 MINUTES")
 
 
 def _center_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,9 +41,9 @@ def quiet_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Windows with no records for a chart center, between its first and last active one."""
     counts = keep_centers(_center_counts(spark, folder), tables(spark, folder).chart_series)
     span = counts.groupBy("center").agg(F.min("start").alias("lo"), F.max("start").alias("hi"))
-    grid = span.where(F.col("hi") > F.col("lo") + TEN_MINUTES).select(
+    grid = span.where(F.col("hi") > F.col("lo") + _ten()).select(
         "center",
-        F.explode(F.sequence(F.col("lo") + TEN_MINUTES, F.col("hi") - TEN_MINUTES, TEN_MINUTES)).alias("start"),
+        F.explode(F.sequence(F.col("lo") + _ten(), F.col("hi") - _ten(), _ten())).alias("start"),
     )
     return grid.join(counts.select("center", "start"), ["center", "start"], "left_anti")
 
@@ -86,7 +88,7 @@ def center_active_spells(spark: SparkSession, folder: str) -> DataFrame:
 def dense_counts(counts: DataFrame) -> DataFrame:
     """Every window between a center's first and last active one; absent ones count 0."""
     span = counts.groupBy("center").agg(F.min("start").alias("lo"), F.max("start").alias("hi"))
-    grid = span.select("center", F.explode(F.sequence("lo", "hi", TEN_MINUTES)).alias("start"))
+    grid = span.select("center", F.explode(F.sequence("lo", "hi", _ten())).alias("start"))
     return grid.join(counts.select("center", "start", "log_count"), ["center", "start"], "left").fillna(
         0, subset=["log_count"]
     )
@@ -155,11 +157,48 @@ def seasonal_forecast(dense: DataFrame, days: int = 1) -> DataFrame:
     target = last.select(
         "center",
         F.explode(
-            F.sequence(first_day, first_day + F.expr(f"INTERVAL {days * 1440 - 10} MINUTES"), TEN_MINUTES)
+            F.sequence(first_day, first_day + F.expr(f"INTERVAL {days * 1440 - 10} MINUTES"), _ten())
         ).alias("start"),
     ).withColumn("slot", slot).withColumn("weekday", weekday)
     out = target.join(slot_mean, ["center", "slot"], "left").join(factor, ["center", "weekday"], "left")
     forecast = F.coalesce(F.col("slot_mean"), F.lit(0.0)) * F.coalesce(F.col("factor"), F.lit(1.0))
     return out.select(
-        "center", "start", (F.col("start") + TEN_MINUTES).alias("end"), forecast.alias("forecast")
+        "center", "start", (F.col("start") + _ten()).alias("end"), forecast.alias("forecast")
     )
+
+
+# DuckDB reference SQL for the jobs above.
+_COUNTS = with_ctes(
+    DECODED_MESSAGES_CTE,
+    body=""", counts AS (
+  SELECT time_bucket(INTERVAL 10 MINUTES, entry_time) AS "start",
+         time_bucket(INTERVAL 10 MINUTES, entry_time) + INTERVAL 10 MINUTES AS "end",
+         center, count(*) AS log_count
+  FROM events WHERE entry_time IS NOT NULL AND center IS NOT NULL GROUP BY ALL)
+""",
+)
+
+BUSIEST_WINDOWS_TOP5_SQL = _COUNTS + """SELECT center, rank, "start", log_count FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY center ORDER BY log_count DESC, "start") AS INTEGER) AS rank
+  FROM counts) WHERE rank <= 5"""
+
+WINDOW_COUNT_DELTAS_SQL = _COUNTS + """SELECT center, "start", log_count,
+       lag("start") OVER w AS prev_start, lag(log_count) OVER w AS prev_count,
+       log_count - lag(log_count) OVER w AS delta
+FROM counts WINDOW w AS (PARTITION BY center ORDER BY "start")"""
+
+RUNNING_DAILY_TOTALS_SQL = _COUNTS + """SELECT center, "start", CAST("start" AS DATE) AS day, log_count,
+       sum(log_count) OVER (PARTITION BY center, CAST("start" AS DATE) ORDER BY "start") AS running
+FROM counts"""
+
+CENTER_ACTIVE_SPELLS_SQL = _COUNTS + """SELECT center, min("start") AS first_start, max("end") AS last_end,
+       count(*) AS windows, sum(log_count) AS records
+FROM (SELECT *, epoch("start") / 600 - row_number() OVER (PARTITION BY center ORDER BY "start") AS island FROM counts)
+GROUP BY center, island"""
+
+QUIET_WINDOWS_SQL = _COUNTS + """SELECT g.center, g."start" FROM (
+  SELECT center, unnest(generate_series(min("start") + INTERVAL 10 MINUTES, max("start") - INTERVAL 10 MINUTES,
+                                        INTERVAL 10 MINUTES)) AS "start"
+  FROM counts WHERE center IN (SELECT label FROM chart_series) GROUP BY center) g
+ANTI JOIN counts c ON c.center = g.center AND c."start" = g."start"
+"""

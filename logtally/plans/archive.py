@@ -108,3 +108,35 @@ def search_archive(
         cond = cond & (F.col("log_time_stamp") < F.lit(end).cast("timestamp_ntz"))
     hit = F.lower(F.col("log_content")).contains(F.lower(F.lit(term)))
     return archive.where(cond & hit).select(*ARCHIVE_COLUMNS)
+
+
+# DuckDB reference SQL for the jobs above.
+ARCHIVE_SCAN_SQL = "SELECT log_time_stamp, log_level, log_center, log_content FROM log_archive"
+
+ARCHIVE_DAILY_PARTITIONS_SQL = (
+    "SELECT CAST(log_time_stamp AS DATE) AS day, count(*) AS rows FROM log_archive GROUP BY 1"
+)
+
+FORMAT_LOG_LINES_SQL = """SELECT strftime(log_time_stamp, '%Y-%m-%d %H:%M:%S.%g') || ' '
+       || CASE WHEN length(log_level) >= 6 THEN log_level ELSE lpad(log_level, 6, ' ') END || ' '
+       || CASE WHEN length(log_center) >= 9 THEN log_center ELSE lpad(log_center, 9, ' ') END || ' '
+       || log_content AS value
+FROM log_archive
+WHERE log_time_stamp IS NOT NULL AND log_level IS NOT NULL AND log_center IS NOT NULL AND log_content IS NOT NULL"""
+
+EXPORT_ARCHIVE_TEXT_SQL = FORMAT_LOG_LINES_SQL
+
+LEVEL_MIX_PER_CENTER_SQL = """SELECT log_center, log_level, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY log_center) AS share
+FROM log_archive GROUP BY log_center, log_level"""
+
+DAILY_ARCHIVE_COUNTS_SQL = """SELECT day, log_center, sum(n) AS rows, count(*) AS distinct_rows FROM (
+  SELECT CAST(log_time_stamp AS DATE) AS day, log_time_stamp, log_level, log_center, log_content, count(*) AS n
+  FROM log_archive WHERE log_time_stamp IS NOT NULL GROUP BY ALL)
+GROUP BY day, log_center"""
+
+ARCHIVE_DUPLICATE_ROWS_SQL = """SELECT log_time_stamp, log_level, log_center, log_content, count(*) AS copies
+FROM log_archive GROUP BY ALL HAVING count(*) > 1"""
+
+SEARCH_ARCHIVE_SQL = """SELECT log_time_stamp, log_level, log_center, log_content FROM log_archive
+WHERE log_time_stamp IS NOT NULL AND contains(lower(log_content), 'lag')"""

@@ -9,6 +9,7 @@ from logtally.operators import changelog as ops
 from logtally.operators.duplicates import repeated_candidates
 from logtally.operators.totals import decode_totals, window_counts
 from logtally.plans.inputs import tables
+from logtally.plans.reference_sql import CHANGELOG_CTE, with_ctes
 from logtally.session import fresh_dir
 from logtally.sources.sinks import write_table
 from logtally.schemas import CHART_CENTERS
@@ -139,3 +140,83 @@ def reconcile_archive_totals(spark: SparkSession, folder: str) -> DataFrame:
     return both.where(F.col("archived") != F.col("published")).withColumn(
         "diff", F.col("archived") - F.col("published")
     )
+
+
+# DuckDB reference SQL for the jobs above.
+DECODE_TOTALS_JSON_SQL = with_ctes(
+    CHANGELOG_CTE, body='SELECT seq, "start", "end", center, log_count FROM log'
+)
+
+LATEST_TOTALS_SQL = with_ctes(
+    CHANGELOG_CTE, body='SELECT "start", "end", center, log_count FROM latest'
+)
+
+FILTER_CENTERS_SQL = with_ctes(
+    CHANGELOG_CTE,
+    body='SELECT "start", "end", center, log_count FROM latest WHERE center IN (SELECT label FROM chart_series)',
+)
+
+WINDOW_AXIS_SQL = with_ctes(CHANGELOG_CTE, body='SELECT "end", min(seq) AS first_seq FROM log GROUP BY "end"')
+
+ORDERED_AXIS_SQL = with_ctes(
+    CHANGELOG_CTE,
+    body="""SELECT CAST(row_number() OVER (ORDER BY min(seq), "end") - 1 AS INTEGER) AS position, "end"
+FROM log GROUP BY "end" ORDER BY position""",
+)
+
+CENTER_SERIES_SQL = with_ctes(
+    CHANGELOG_CTE,
+    body="""SELECT a."end",
+       max(l.log_count) FILTER (WHERE l.center = 'Tokyo') AS "Tokyo",
+       max(l.log_count) FILTER (WHERE l.center = 'Beijing') AS "Beijing",
+       max(l.log_count) FILTER (WHERE l.center = 'Istanbul') AS "Istanbul",
+       max(l.log_count) FILTER (WHERE l.center = 'London') AS "London",
+       max(l.log_count) FILTER (WHERE l.center = 'Moscow') AS "Moscow"
+FROM (SELECT DISTINCT "end" FROM log) a
+LEFT JOIN latest l ON l."end" = a."end" AND l.center IN (SELECT label FROM chart_series)
+GROUP BY a."end"
+""",
+)
+
+DASHBOARD_SERIES_SQL = with_ctes(
+    CHANGELOG_CTE,
+    body="""SELECT CAST(row_number() OVER (ORDER BY min(a.seq), a."end") - 1 AS INTEGER) AS position, a."end",
+       max(l.log_count) FILTER (WHERE l.center = 'Tokyo') AS "Tokyo",
+       max(l.log_count) FILTER (WHERE l.center = 'Beijing') AS "Beijing",
+       max(l.log_count) FILTER (WHERE l.center = 'Istanbul') AS "Istanbul",
+       max(l.log_count) FILTER (WHERE l.center = 'London') AS "London",
+       max(l.log_count) FILTER (WHERE l.center = 'Moscow') AS "Moscow"
+FROM (SELECT "end", min(seq) AS seq FROM log GROUP BY "end") a
+LEFT JOIN latest l ON l."end" = a."end" AND l.center IN (SELECT label FROM chart_series)
+GROUP BY a."end" ORDER BY position""",
+)
+
+CHANGELOG_UPDATE_STATS_SQL = with_ctes(
+    CHANGELOG_CTE,
+    body="""SELECT "start", "end", center, count(*) AS updates, count(*) - count(DISTINCT value) AS resends,
+       min(seq) AS first_offset, max(seq) AS last_offset, arg_max(log_count, seq) AS final_count,
+       bool_and(coalesce(log_count >= prev, true)) AS increasing
+FROM (SELECT *, lag(log_count) OVER (PARTITION BY "start", "end", center ORDER BY seq) AS prev FROM log)
+GROUP BY ALL""",
+)
+
+RETRIED_BATCHES_SQL = """SELECT batch_id, count(*) AS messages, count(DISTINCT value) AS distinct_values,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM total_updates GROUP BY batch_id HAVING count(*) > count(DISTINCT value)"""
+
+UPSERT_LATEST_TOTALS_SQL = with_ctes(
+    CHANGELOG_CTE, body='SELECT "start", "end", center, log_count, seq AS "offset" FROM latest'
+)
+
+RECONCILE_ARCHIVE_TOTALS_SQL = with_ctes(
+    CHANGELOG_CTE,
+    body="""SELECT "start", "end", center, sum(a) AS archived, sum(p) AS published, sum(a) - sum(p) AS diff
+FROM (
+  SELECT time_bucket(INTERVAL 10 MINUTES, log_time_stamp) AS "start",
+         time_bucket(INTERVAL 10 MINUTES, log_time_stamp) + INTERVAL 10 MINUTES AS "end",
+         log_center AS center, 1 AS a, 0 AS p
+  FROM log_archive WHERE log_time_stamp IS NOT NULL
+  UNION ALL
+  SELECT CAST("start" AS TIMESTAMP), CAST("end" AS TIMESTAMP), center, 0, log_count FROM latest)
+GROUP BY ALL HAVING sum(a) <> sum(p)""",
+)

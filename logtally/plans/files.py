@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.functions.times import window_end, window_start
 from logtally.operators.records import (
     encode_records,
     is_published,
@@ -17,6 +18,8 @@ from logtally.operators.records import (
 from logtally.operators.sequence import DEFAULT_BLOCK, chunked_prefix, previous_row
 from logtally.operators.totals import window_counts
 from logtally.plans.inputs import file_lines, file_records, published, tables
+from logtally.plans.reference_sql import PUBLISHED_LINES_CTE, with_ctes
+from logtally.schemas import WINDOW_SECONDS
 from logtally.session import fresh_dir
 from logtally.sources.sinks import write_rejects, write_table
 from logtally.streaming.replay import counted, file_marks, group_batches, sum_counted
@@ -209,11 +212,73 @@ def file_stream_totals(spark: SparkSession, folder: str) -> DataFrame:
 def file_stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
     """Records the file-fed stream drops: their window closed before their file came."""
     _, records, _, marks = _file_groups(spark, folder)
-    timed = records.where(F.col("entry_time").isNotNull()).withColumn(
-        "w", F.window("entry_time", "10 minutes")
+    timed = records.where(F.col("entry_time").isNotNull()).select(
+        "*",
+        window_start(F.col("entry_time"), WINDOW_SECONDS).alias("_start"),
+        window_end(F.col("entry_time"), WINDOW_SECONDS).alias("_end"),
     )
     joined = timed.join(marks, "file_id", "left")
-    dropped = joined.where(~counted(F.col("w.end"), F.col("watermark")))
+    dropped = joined.where(~counted(F.col("_end"), F.col("watermark")))
     return dropped.select(
-        "file_id", "line_no", "entry_time", "center", F.col("w.start").alias("start"), "watermark"
+        "file_id", "line_no", "entry_time", "center", F.col("_start").alias("start"), "watermark"
     )
+
+
+# DuckDB reference SQL for the jobs above.
+READ_LOG_LINES_SQL = with_ctes(PUBLISHED_LINES_CTE, body="SELECT file_id, line_no, value FROM lines")
+
+PARSE_LOG_LINES_SQL = with_ctes(
+    PUBLISHED_LINES_CTE,
+    body="""SELECT file_id, line_no, "time", "logLevel", center, content FROM records""",
+)
+
+LINE_PARSE_REJECTS_SQL = with_ctes(
+    PUBLISHED_LINES_CTE,
+    body="SELECT file_id, line_no, value AS raw, CAST(len(tok) AS INTEGER) AS token_count FROM lines WHERE len(tok) < 5",
+)
+
+BACKFILL_WINDOW_TOTALS_SQL = with_ctes(
+    PUBLISHED_LINES_CTE,
+    body="""SELECT time_bucket(INTERVAL 10 MINUTES, entry_time) AS "start",
+       time_bucket(INTERVAL 10 MINUTES, entry_time) + INTERVAL 10 MINUTES AS "end",
+       center, count(*) AS log_count
+FROM records WHERE entry_time IS NOT NULL GROUP BY ALL""",
+)
+
+TRUNCATED_CONTENT_LINES_SQL = with_ctes(
+    PUBLISHED_LINES_CTE,
+    body="""SELECT tok[4] AS center, count(*) AS lines, sum(len(tok) - 5) AS dropped_tokens
+FROM lines WHERE len(tok) >= 6 GROUP BY 1""",
+)
+
+HOST_FILE_STATS_SQL = """WITH f AS (
+  SELECT *, regexp_full_match(path, 'logs/[^/_.][^/]*') AS pub,
+         (SELECT count(*) FROM log_lines l WHERE l.file_id = log_files.file_id) AS n
+  FROM log_files)
+SELECT host, count(*) AS files, count(*) FILTER (WHERE pub) AS published_files,
+       count(*) FILTER (WHERE NOT pub) AS unpublished_files,
+       coalesce(sum(n) FILTER (WHERE pub), 0) AS lines,
+       coalesce(sum(size_bytes) FILTER (WHERE pub), 0) AS bytes
+FROM f GROUP BY host"""
+
+FILE_AUDIT_SQL = with_ctes(
+    PUBLISHED_LINES_CTE,
+    body="""SELECT p.file_id, p.path,
+       (SELECT count(*) FROM lines l WHERE l.file_id = p.file_id) AS lines,
+       (SELECT count(*) FROM lines l WHERE l.file_id = p.file_id AND len(l.tok) < 5) AS rejects,
+       (SELECT count(*) FROM records r WHERE r.file_id = p.file_id AND r.entry_time IS NULL) AS bad_times,
+       (SELECT min(entry_time) FROM records r WHERE r.file_id = p.file_id) AS min_time,
+       (SELECT max(entry_time) FROM records r WHERE r.file_id = p.file_id) AS max_time,
+       (SELECT count(*) FROM lines a JOIN lines b ON a.file_id = b.file_id AND a.line_no = b.line_no + 1
+        WHERE a.file_id = p.file_id AND a.value = b.value) AS repeats
+FROM pub p""",
+)
+
+OUT_OF_ORDER_LINES_SQL = with_ctes(
+    PUBLISHED_LINES_CTE,
+    body="""SELECT file_id, line_no, entry_time, behind_ms FROM (
+  SELECT file_id, line_no, entry_time,
+         epoch_ms(max(entry_time) OVER (PARTITION BY file_id ORDER BY line_no
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - epoch_ms(entry_time) AS behind_ms
+  FROM records WHERE entry_time IS NOT NULL) WHERE behind_ms > 60000""",
+)

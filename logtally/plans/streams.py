@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logtally.functions.times import window_end, window_start
 from logtally.plans.inputs import tables, topic_events
+from logtally.schemas import WINDOW_SECONDS
+from logtally.plans.reference_sql import DECODED_MESSAGES_CTE, with_ctes
 from logtally.streaming.replay import counted, sum_counted, topic_groups, topic_marks
 
 
@@ -38,12 +41,14 @@ def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
     """Messages with a valid time that the stream drops: their window had closed."""
     events = topic_events(tables(spark, folder))
     marks = topic_marks(events)
-    timed = events.where(F.col("entry_time").isNotNull()).withColumn(
-        "w", F.window("entry_time", "10 minutes")
+    timed = events.where(F.col("entry_time").isNotNull()).select(
+        "*",
+        window_start(F.col("entry_time"), WINDOW_SECONDS).alias("_start"),
+        window_end(F.col("entry_time"), WINDOW_SECONDS).alias("_end"),
     )
-    dropped = timed.join(marks, "batch", "left").where(~counted(F.col("w.end"), F.col("watermark")))
+    dropped = timed.join(marks, "batch", "left").where(~counted(F.col("_end"), F.col("watermark")))
     return dropped.select(
-        "offset", "entry_time", "center", F.col("w.start").alias("start"), "watermark"
+        "offset", "entry_time", "center", F.col("_start").alias("start"), "watermark"
     )
 
 
@@ -51,7 +56,8 @@ def watermark_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch: watermark in force, messages, counted and dropped."""
     events = topic_events(tables(spark, folder))
     marks = topic_marks(events)
-    w_end = F.window("entry_time", "10 minutes").end
+    # window() would drop rows without a time; they still count as messages.
+    w_end = window_end(F.col("entry_time"), WINDOW_SECONDS)
     joined = events.join(marks, "batch", "left")
     has_time = F.col("entry_time").isNotNull()
     keep = counted(w_end, F.col("watermark"))
@@ -83,3 +89,48 @@ def changelog_vs_recount(spark: SparkSession, folder: str) -> DataFrame:
     return both.where(F.col("batch_count") != F.col("streamed_count")).withColumn(
         "lost", F.col("batch_count") - F.col("streamed_count")
     )
+
+
+# DuckDB reference SQL: the watermark rule stated directly over minute batches.
+_MARKED = with_ctes(
+    DECODED_MESSAGES_CTE,
+    body=""", ev AS (
+  SELECT *, time_bucket(INTERVAL 1 MINUTE, published_at) AS batch,
+         time_bucket(INTERVAL 10 MINUTES, entry_time) AS w_start FROM events),
+marks AS (
+  SELECT batch, max(max(entry_time)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                - INTERVAL 1 SECOND AS watermark
+  FROM ev GROUP BY batch),
+marked AS (
+  SELECT ev.*, marks.watermark,
+         entry_time IS NOT NULL AND (watermark IS NULL OR w_start + INTERVAL 10 MINUTES > watermark) AS kept
+  FROM ev JOIN marks USING (batch))
+""",
+)
+
+WINDOW_TOTALS_STREAM_SQL = _MARKED + """SELECT w_start AS "start", w_start + INTERVAL 10 MINUTES AS "end", center,
+       count(*) AS log_count
+FROM marked WHERE kept GROUP BY ALL"""
+
+STREAM_LATE_DATA_SQL = _MARKED + """SELECT "offset", entry_time, center, w_start AS "start", watermark
+FROM marked WHERE entry_time IS NOT NULL AND NOT kept"""
+
+WATERMARK_PROGRESS_SQL = _MARKED + """SELECT batch, any_value(watermark) AS watermark, count(*) AS messages,
+       count(*) FILTER (WHERE kept) AS counted,
+       count(*) FILTER (WHERE entry_time IS NOT NULL AND NOT kept) AS dropped
+FROM marked GROUP BY batch"""
+
+STREAM_ERROR_COUNTS_SQL = _MARKED + """SELECT w_start AS "start", w_start + INTERVAL 10 MINUTES AS "end", center,
+       count(*) AS errors
+FROM marked WHERE kept AND "logLevel" IN ('ERROR', 'FATAL') GROUP BY ALL"""
+
+STREAM_UPDATE_CHANGELOG_SQL = _MARKED + """SELECT batch, "start", "end", center,
+       sum(n) OVER (PARTITION BY "start", "end", center ORDER BY batch) AS log_count
+FROM (SELECT batch, w_start AS "start", w_start + INTERVAL 10 MINUTES AS "end", center, count(*) AS n
+      FROM marked WHERE kept GROUP BY ALL)"""
+
+CHANGELOG_VS_RECOUNT_SQL = _MARKED + """SELECT * FROM (
+  SELECT w_start AS "start", w_start + INTERVAL 10 MINUTES AS "end", center,
+         count(*) AS batch_count, count(*) FILTER (WHERE kept) AS streamed_count,
+         count(*) - count(*) FILTER (WHERE kept) AS lost
+  FROM marked WHERE entry_time IS NOT NULL GROUP BY ALL) WHERE lost <> 0"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.json import reject_reason, strict_record
+from logtally.functions.json import reject_reason
 from logtally.functions.text import words
 from logtally.functions.times import archive_time
 from logtally.operators.changelog import keep_centers
@@ -13,6 +13,8 @@ from logtally.operators.duplicates import repeated_groups
 from logtally.operators.records import decode_messages, validate_messages
 from logtally.operators.totals import encode_totals, error_counts, window_counts
 from logtally.plans.inputs import tables, topic_events
+from logtally.plans.reference_sql import DECODED_MESSAGES_CTE, with_ctes
+from logtally.schemas import ARCHIVE_COLUMNS
 from logtally.session import fresh_dir
 from logtally.sources.sinks import write_rejects, write_table
 from logtally.sources.archive import append_parquet
@@ -37,8 +39,35 @@ def message_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Messages the archive rejects, counted by first failed check."""
     msgs = tables(spark, folder).log_messages
     reasons = msgs.select(reject_reason(F.col("value")).alias("reason"))
-    return reasons.where(F.col("reason").isNotNull()).groupBy("reason").agg(
-        F.count(F.lit(1)).alias("messages")
+    # Valid messages form the null-reason group, whose count of reasons is 0.
+    counted = reasons.groupBy("reason").agg(F.count("reason").alias("messages"))
+    return counted.where(F.col("messages") > 0)
+
+
+def check_messages(messages: DataFrame) -> DataFrame:
+    """Each message's first failed archive check and, when it passes, its typed row.
+
+    Columns: offset, value, reason (null when valid) and the four archive
+    columns (null unless valid). One JSON parse per message serves the
+    checks and the field values.
+    """
+    variant = F.try_parse_json(F.col("value"))
+    fields = {
+        name: F.try_variant_get(variant, f"$.{name}", "string")
+        for name in ("time", "logLevel", "center", "content")
+    }
+    checked = messages.select("offset", "value", reject_reason(F.col("value")).alias("reason"), *[
+        c.alias(f"_{n}") for n, c in fields.items()
+    ])
+    ok = F.col("reason").isNull()
+    return checked.select(
+        "offset",
+        "value",
+        "reason",
+        F.when(ok, archive_time(F.col("_time"))).alias("log_time_stamp"),
+        F.when(ok, F.col("_logLevel")).alias("log_level"),
+        F.when(ok, F.col("_center")).alias("log_center"),
+        F.when(ok, F.col("_content")).alias("log_content"),
     )
 
 
@@ -49,17 +78,8 @@ def archive_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     lengths satisfy the archive's checks. Rejects keep offset, raw value and
     the first failed check.
     """
-    checked = messages.select(
-        "offset", "value", strict_record(F.col("value")).alias("r"),
-        reject_reason(F.col("value")).alias("reason"),
-    )
-    good = checked.where(F.col("reason").isNull()).select(
-        "offset",
-        archive_time(F.col("r.time")).alias("log_time_stamp"),
-        F.col("r.logLevel").alias("log_level"),
-        F.col("r.center").alias("log_center"),
-        F.col("r.content").alias("log_content"),
-    )
+    checked = check_messages(messages)
+    good = checked.where(F.col("reason").isNull()).select("offset", *ARCHIVE_COLUMNS)
     bad = checked.where(F.col("reason").isNotNull()).select("offset", "value", "reason")
     return good, bad
 
@@ -67,18 +87,22 @@ def archive_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def archive_log_records(spark: SparkSession, folder: str) -> DataFrame:
     """Validate every message strictly; append valid ones to the archive.
 
-    The typed rows (with their offsets) are written once to a staging table;
-    the archive append and the returned rows both read from it. Invalid
-    messages go to a rejects table with their raw value.
+    Messages are checked once into a staging table; the archive append (day
+    partitions), the rejects table and the returned rows are all cut from
+    it, so the JSON is parsed once per message. Invalid messages keep their
+    offset and raw value in the rejects table.
     """
     msgs = tables(spark, folder).log_messages
-    good, bad = archive_messages(msgs)
-    staged = fresh_dir(spark, "archived_messages")
-    write_table(good, staged)
-    rows = spark.read.parquet(staged)
-    append_parquet(rows.drop("offset"), fresh_dir(spark, "archive"))
-    write_rejects(bad, fresh_dir(spark, "message_rejects"))
-    return rows
+    staged = fresh_dir(spark, "checked_messages")
+    write_table(check_messages(msgs), staged)
+    checked = spark.read.parquet(staged)
+    good = checked.where(F.col("reason").isNull()).select("offset", *ARCHIVE_COLUMNS)
+    append_parquet(good.drop("offset"), fresh_dir(spark, "archive"))
+    write_rejects(
+        checked.where(F.col("reason").isNotNull()).select("offset", "value", "reason"),
+        fresh_dir(spark, "message_rejects"),
+    )
+    return good
 
 
 def archived_message_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,3 +235,74 @@ def top_content_words(spark: SparkSession, folder: str, k: int = 10, buckets: in
 def keep_chart_centers(df: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     """Rows whose ``center`` is one of the chart_series labels."""
     return keep_centers(df, tables(spark, folder).chart_series)
+
+
+# DuckDB reference SQL for the jobs above.
+WINDOW_COUNTS_SQL = with_ctes(
+    DECODED_MESSAGES_CTE,
+    body="""SELECT time_bucket(INTERVAL 10 MINUTES, entry_time) AS "start",
+       time_bucket(INTERVAL 10 MINUTES, entry_time) + INTERVAL 10 MINUTES AS "end",
+       center, count(*) AS log_count
+FROM events WHERE entry_time IS NOT NULL GROUP BY ALL""",
+)
+
+WINDOW_COUNTS_BY_LEVEL_SQL = with_ctes(
+    DECODED_MESSAGES_CTE,
+    body="""SELECT time_bucket(INTERVAL 10 MINUTES, entry_time) AS "start",
+       time_bucket(INTERVAL 10 MINUTES, entry_time) + INTERVAL 10 MINUTES AS "end",
+       center, "logLevel", count(*) AS log_count
+FROM events WHERE entry_time IS NOT NULL GROUP BY ALL""",
+)
+
+HOURLY_COUNTS_SQL = with_ctes(
+    DECODED_MESSAGES_CTE,
+    body="""SELECT time_bucket(INTERVAL 1 HOUR, entry_time) AS "start",
+       time_bucket(INTERVAL 1 HOUR, entry_time) + INTERVAL 1 HOUR AS "end",
+       center, count(*) AS log_count
+FROM events WHERE entry_time IS NOT NULL GROUP BY ALL""",
+)
+
+ERROR_RATE_PER_WINDOW_SQL = with_ctes(
+    DECODED_MESSAGES_CTE,
+    body="""SELECT time_bucket(INTERVAL 10 MINUTES, entry_time) AS "start",
+       time_bucket(INTERVAL 10 MINUTES, entry_time) + INTERVAL 10 MINUTES AS "end",
+       center, count(*) AS total,
+       count(*) FILTER (WHERE "logLevel" IN ('ERROR', 'FATAL')) AS errors,
+       count(*) FILTER (WHERE "logLevel" IN ('ERROR', 'FATAL')) / count(*) AS error_rate
+FROM events WHERE entry_time IS NOT NULL GROUP BY ALL""",
+)
+
+DECODE_LOG_JSON_SQL = with_ctes(
+    DECODED_MESSAGES_CTE,
+    body="""SELECT "offset", "time", "logLevel", center, content FROM decoded""",
+)
+
+DERIVE_EVENT_TIME_SQL = with_ctes(
+    DECODED_MESSAGES_CTE, body="""SELECT "offset", "time", entry_time FROM events"""
+)
+
+UNKNOWN_CENTERS_SQL = with_ctes(
+    DECODED_MESSAGES_CTE,
+    body="""SELECT center, count(*) AS messages, min(entry_time) AS first_seen, max(entry_time) AS last_seen
+FROM events WHERE center IS NOT NULL AND center NOT IN (SELECT label FROM chart_series)
+GROUP BY center""",
+)
+
+REPEATED_MESSAGES_SQL = """SELECT value, count(*) AS copies, min("offset") AS first_offset, max("offset") AS last_offset
+FROM log_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) > 1"""
+
+APPROX_TOP_CENTERS_SQL = with_ctes(
+    DECODED_MESSAGES_CTE,
+    body="""SELECT center, count(*) AS approx_count FROM events WHERE center IS NOT NULL GROUP BY center
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM events WHERE center IS NOT NULL)""",
+)
+
+TOP_CONTENT_WORDS_SQL = with_ctes(
+    DECODED_MESSAGES_CTE,
+    body="""SELECT "logLevel", rank, word, occurrences FROM (
+  SELECT "logLevel", word, count(*) AS occurrences,
+         CAST(row_number() OVER (PARTITION BY "logLevel" ORDER BY count(*) DESC, word) AS INTEGER) AS rank
+  FROM (SELECT "logLevel", lower(unnest(regexp_extract_all(content, '[\\p{L}\\p{Nd}]+'))) AS word
+        FROM events WHERE "logLevel" IS NOT NULL AND content IS NOT NULL)
+  GROUP BY "logLevel", word) WHERE rank <= 10""",
+)

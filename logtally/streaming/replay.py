@@ -32,7 +32,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.operators.sequence import chunked_prefix
-from logtally.schemas import ERROR_LEVELS, WATERMARK_DELAY_SECONDS, WINDOW
+from logtally.functions.times import window_start
+from logtally.schemas import ERROR_LEVELS, WATERMARK_DELAY_SECONDS, WINDOW_SECONDS
 
 
 def minute_of(ts: Column) -> Column:
@@ -76,24 +77,25 @@ def group_batches(
     events: DataFrame,
     batch: Sequence[str],
     keys: Sequence[str] = ("center",),
-    duration: str = WINDOW,
+    seconds: int = WINDOW_SECONDS,
     time: str = "entry_time",
     level: str | None = None,
 ) -> DataFrame:
     """Step 1: per (batch, window, keys): ``n`` records and ``batch_max``.
 
     With ``level`` set, also ``errors``: records whose level is ERROR or FATAL.
+    Records without a time form groups with ``n = 0``, removed after the
+    aggregation so that no filter is pushed below it (see
+    :func:`logtally.operators.totals.window_counts`).
     """
-    aggs = [F.count(F.lit(1)).alias("n"), F.max(time).alias("batch_max")]
+    has_time = F.col(time).isNotNull()
+    aggs = [F.count(time).alias("n"), F.max(time).alias("batch_max")]
     if level is not None:
-        aggs.append(F.count(F.when(F.col(level).isin(*ERROR_LEVELS), F.lit(1))).alias("errors"))
-    grouped = (
-        events.where(F.col(time).isNotNull())
-        .groupBy(*batch, F.window(time, duration).alias("w"), *keys)
-        .agg(*aggs)
-    )
+        aggs.append(F.count(F.when(has_time & F.col(level).isin(*ERROR_LEVELS), F.lit(1))).alias("errors"))
+    start = window_start(F.col(time), seconds)
+    grouped = events.groupBy(*batch, start.alias("start"), *keys).agg(*aggs).where(F.col("n") > 0)
     return grouped.select(
-        *batch, F.col("w.start").alias("start"), F.col("w.end").alias("end"), *keys,
+        *batch, "start", (F.col("start") + F.make_dt_interval(secs=F.lit(seconds))).alias("end"), *keys,
         *[a for a in ("n", "batch_max", "errors") if a in grouped.columns],
     )
 
