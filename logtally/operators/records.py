@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.json import archive_checks, decode_record, strict_record
+from logtally.functions.json import archive_checks, decode_record, reject_reason, strict_record
 from logtally.functions.text import format_line
 from logtally.functions.times import archive_time, event_time
 from logtally.functions.tokens import tokens
@@ -202,3 +202,30 @@ def format_archive_lines(archive: DataFrame) -> DataFrame:
             F.col("log_time_stamp"), F.col("log_level"), F.col("log_center"), F.col("log_content")
         ).alias("value")
     )
+
+
+def check_messages(messages: DataFrame) -> DataFrame:
+    """Each message's first failed archive check and, when it passes, its typed row.
+
+    Columns: offset, value, reason (null when valid) and the four archive
+    columns (null unless valid). One JSON parse per message serves the
+    checks and the field values.
+    """
+    variant = F.try_parse_json(F.col("value"))
+    fields = {
+        name: F.try_variant_get(variant, f"$.{name}", "string")
+        for name in ("time", "logLevel", "center", "content")
+    }
+    checked = messages.select("offset", "value", reject_reason(F.col("value")).alias("reason"), *[
+        c.alias(f"_{n}") for n, c in fields.items()
+    ])
+    ok = F.col("reason").isNull()
+    return checked.select(
+        "offset",
+        "value",
+        "reason",
+        F.when(ok, archive_time(F.col("_time"))).alias("log_time_stamp"),
+        F.when(ok, F.col("_logLevel")).alias("log_level"),
+        F.when(ok, F.col("_center")).alias("log_center"),
+        F.when(ok, F.col("_content")).alias("log_content"),
+    )

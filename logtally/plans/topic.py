@@ -10,7 +10,7 @@ from logtally.functions.text import words
 from logtally.functions.times import archive_time
 from logtally.operators.changelog import keep_centers
 from logtally.operators.duplicates import repeated_groups
-from logtally.operators.records import decode_messages, validate_messages
+from logtally.operators.records import check_messages, decode_messages, validate_messages
 from logtally.operators.totals import encode_totals, error_counts, window_counts
 from logtally.plans.inputs import tables, topic_events
 from logtally.plans.reference_sql import DECODED_MESSAGES_CTE, with_ctes
@@ -44,33 +44,6 @@ def message_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return counted.where(F.col("messages") > 0)
 
 
-def check_messages(messages: DataFrame) -> DataFrame:
-    """Each message's first failed archive check and, when it passes, its typed row.
-
-    Columns: offset, value, reason (null when valid) and the four archive
-    columns (null unless valid). One JSON parse per message serves the
-    checks and the field values.
-    """
-    variant = F.try_parse_json(F.col("value"))
-    fields = {
-        name: F.try_variant_get(variant, f"$.{name}", "string")
-        for name in ("time", "logLevel", "center", "content")
-    }
-    checked = messages.select("offset", "value", reject_reason(F.col("value")).alias("reason"), *[
-        c.alias(f"_{n}") for n, c in fields.items()
-    ])
-    ok = F.col("reason").isNull()
-    return checked.select(
-        "offset",
-        "value",
-        "reason",
-        F.when(ok, archive_time(F.col("_time"))).alias("log_time_stamp"),
-        F.when(ok, F.col("_logLevel")).alias("log_level"),
-        F.when(ok, F.col("_center")).alias("log_center"),
-        F.when(ok, F.col("_content")).alias("log_content"),
-    )
-
-
 def archive_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split messages into typed archive rows (with offset) and rejects.
 
