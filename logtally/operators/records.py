@@ -91,13 +91,11 @@ def parse_lines(
     if on_error == "drop":
         return t.where(ok).select(*cols, *_record_columns(full_content))
     if on_error == "fail":
-        checked = t.withColumn(
-            "token_count",
-            F.when(ok, F.col("token_count")).otherwise(
-                F.raise_error(F.concat(F.lit("log line has fewer than five tokens: "), F.col(value)))
-            ),
-        )
-        return checked.select(*cols, *_record_columns(full_content))
+        stop = F.raise_error(F.concat(F.lit("log line has fewer than five tokens: "), F.col(value)))
+        fields = _record_columns(full_content)
+        # The check rides on an output column so that it cannot be pruned.
+        first = F.when(ok, fields[0]).otherwise(stop.cast("string")).alias("time")
+        return t.select(*cols, first, *fields[1:])
     if on_error == "tag":
         return t.select(
             *cols,
