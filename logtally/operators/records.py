@@ -202,7 +202,7 @@ def format_archive_lines(archive: DataFrame) -> DataFrame:
     )
 
 
-def check_messages(messages: DataFrame) -> DataFrame:
+def check_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each message's first failed archive check and, when it passes, its typed row.
 
     Columns: offset, value, reason (null when valid) and the four archive
@@ -214,12 +214,15 @@ def check_messages(messages: DataFrame) -> DataFrame:
         name: F.try_variant_get(variant, f"$.{name}", "string")
         for name in ("time", "logLevel", "center", "content")
     }
-    checked = messages.select("offset", "value", reject_reason(F.col("value")).alias("reason"), *[
-        c.alias(f"_{n}") for n, c in fields.items()
-    ])
+    extra = [c for c in keep if c not in ("offset", "value")]
+    checked = messages.select(
+        "offset", *extra, "value", reject_reason(F.col("value")).alias("reason"),
+        *[c.alias(f"_{n}") for n, c in fields.items()],
+    )
     ok = F.col("reason").isNull()
     return checked.select(
         "offset",
+        *extra,
         "value",
         "reason",
         F.when(ok, archive_time(F.col("_time"))).alias("log_time_stamp"),

@@ -85,24 +85,29 @@ def start_archive(
     checkpoint: str,
     trigger: dict | None = None,
     messages: DataFrame | None = None,
+    schema: str = RECORDS_TOPIC_SCHEMA,
+    keep: tuple[str, ...] = (),
+    max_files_per_trigger: int | None = None,
 ) -> dict[str, StreamingQuery]:
     """Record messages to typed archive rows (by day) and rejects (raw value, reason).
 
     ``messages`` may be any streaming DataFrame with a ``value`` column (a
-    Kafka topic, say); by default the folder ``topic`` is read.
+    Kafka topic, say); by default the folder ``topic`` is read with
+    ``schema``. ``keep`` names source columns (such as ``offset``) to carry
+    into the archive rows for lineage.
     """
     def source() -> DataFrame:
         if messages is not None:
             return messages
-        return read_folder_topic(spark, topic, RECORDS_TOPIC_SCHEMA)
+        return read_folder_topic(spark, topic, schema, max_files_per_trigger=max_files_per_trigger)
 
     def checked() -> DataFrame:
         src = source()
         if "offset" not in src.columns:
             src = src.withColumn("offset", F.lit(None).cast("bigint"))
-        return check_messages(src)
+        return check_messages(src, keep=keep)
 
-    rows = with_day(checked().where(F.col("reason").isNull()).select(*ARCHIVE_COLUMNS))
+    rows = with_day(checked().where(F.col("reason").isNull()).select(*keep, *ARCHIVE_COLUMNS))
     bad = checked().where(F.col("reason").isNotNull()).select("offset", "value", "reason")
     return {
         "archive": write_folder_topic(rows, archive, f"{checkpoint}/archive", _trigger(trigger), ("day",)),
