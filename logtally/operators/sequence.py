@@ -68,23 +68,22 @@ def previous_row(
 
     ``seq`` holds consecutive integers within each group (line numbers).
     Inside a block of ``block`` sequence numbers a ``lag`` window finds the
-    previous row; the first row of each block looks its predecessor up with
-    a join against the last rows of the blocks, which are 1/``block`` of all
-    rows. A group of any size is spread over many tasks.
+    previous row; the first row of each block takes its predecessor from the
+    last rows of the blocks (1/``block`` of all rows), joined on
+    ``(group, seq)``. That side is small, so Spark broadcasts it when its
+    measured size allows. A group of any size is spread over many tasks.
     """
     blk = F.floor(F.col(seq) / block)
     w = Window.partitionBy(*group, blk).orderBy(seq)
-    lagged = df.select(
-        "*", *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in columns]
-    )
+    lagged = df.select("*", *[F.lag(c).over(w).alias(f"_lag_{c}") for c in columns])
     tails = df.where(F.pmod(F.col(seq), F.lit(block)) == block - 1).select(
         *group,
         (F.col(seq) + 1).alias(seq),
         *[F.col(c).alias(f"_tail_{c}") for c in columns],
     )
-    heads = lagged.where(F.pmod(F.col(seq), F.lit(block)) == 0)
-    rest = lagged.where(F.pmod(F.col(seq), F.lit(block)) != 0)
-    fixed = heads.join(tails, list(group) + [seq], "left")
-    for c in columns:
-        fixed = fixed.withColumn(f"{prefix}{c}", F.col(f"_tail_{c}")).drop(f"_tail_{c}")
-    return rest.unionByName(fixed)
+    joined = lagged.join(tails, list(group) + [seq], "left")
+    out = joined.select(
+        *df.columns,
+        *[F.coalesce(F.col(f"_lag_{c}"), F.col(f"_tail_{c}")).alias(f"{prefix}{c}") for c in columns],
+    )
+    return out

@@ -15,13 +15,15 @@ from logtally.plans.inputs import tables
 from logtally.plans.reference_sql import DECODED_MESSAGES_CTE, with_ctes
 from logtally.plans.topic import topic_window_counts
 from logtally.schemas import WINDOW_SECONDS
+from logtally.session import materialize
 
 def _ten() -> F.Column:
     return F.expr("INTERVAL 10 MINUTES")
 
 
 def _center_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return topic_window_counts(spark, folder).where(F.col("center").isNotNull())
+    # Materialized: one row per window and center, read by several branches.
+    return materialize(topic_window_counts(spark, folder).where(F.col("center").isNotNull()))
 
 
 def _slot(start: str = "start"):
@@ -132,7 +134,7 @@ def forecast_window_counts(spark: SparkSession, folder: str, days: int = 1) -> D
     history (absent windows count 0). The forecast starts at the first
     midnight after the center's last active window.
     """
-    dense = dense_counts(_center_counts(spark, folder))
+    dense = materialize(dense_counts(_center_counts(spark, folder)))
     return seasonal_forecast(dense, days)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.times import window_end, window_start
+from logtally.functions.times import event_time, window_end, window_start
 from logtally.operators.records import (
     encode_records,
     is_published,
@@ -20,7 +20,7 @@ from logtally.operators.totals import window_counts
 from logtally.plans.inputs import file_lines, file_records, published, tables
 from logtally.plans.reference_sql import PUBLISHED_LINES_CTE, with_ctes
 from logtally.schemas import WINDOW_SECONDS
-from logtally.session import fresh_dir
+from logtally.session import fresh_dir, materialize
 from logtally.sources.sinks import write_rejects, write_table
 from logtally.streaming.replay import counted, file_marks, group_batches, sum_counted
 
@@ -99,25 +99,31 @@ def backfill_window_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per published file: lines, rejects, bad times, event-time range, repeated lines."""
+    """Per published file: lines, rejects, bad times, event-time range, repeated lines.
+
+    One aggregation over the tokenized lines gives every count but the
+    repeats; those compare each line with line ``line_no - 1`` through the
+    block-wise previous-row lookup, so a huge file is spread over many tasks.
+    """
     t = tables(spark, folder)
-    lines = with_tokens(file_lines(t))
-    lines = previous_row(lines, ["file_id"], "line_no", ["value"])
-    records = lines.where(F.col("token_count") >= 5)
-    parsed = parse_lines(records.drop("tokens", "token_count"), keep=("file_id", "line_no"))
-    timed = with_event_time(parsed).select("file_id", "entry_time")
-    per_line = lines.groupBy("file_id").agg(
+    lines = file_lines(t)
+    tokenized = with_tokens(lines)
+    is_record = F.col("token_count") >= 5
+    time = F.when(is_record, F.concat(F.get("tokens", 0), F.lit(" "), F.get("tokens", 1)))
+    timed = tokenized.select("file_id", is_record.alias("_record"), event_time(time).alias("entry_time"))
+    per_file = timed.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("token_count") < 5, F.lit(1))).alias("rejects"),
-        F.count(F.when(F.col("value") == F.col("prev_value"), F.lit(1))).alias("repeats"),
-    )
-    per_record = timed.groupBy("file_id").agg(
-        F.count(F.when(F.col("entry_time").isNull(), F.lit(1))).alias("bad_times"),
+        F.count(F.when(~F.col("_record"), F.lit(1))).alias("rejects"),
+        F.count(F.when(F.col("_record") & F.col("entry_time").isNull(), F.lit(1))).alias("bad_times"),
         F.min("entry_time").alias("min_time"),
         F.max("entry_time").alias("max_time"),
     )
+    paired = previous_row(lines.select("file_id", "line_no", "value"), ["file_id"], "line_no", ["value"])
+    repeats = paired.where(F.col("value") == F.col("prev_value")).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("repeats")
+    )
     files = published(t).select("file_id", "path")
-    out = files.join(per_line, "file_id", "left").join(per_record, "file_id", "left")
+    out = files.join(per_file, "file_id", "left").join(repeats, "file_id", "left")
     return out.select(
         "file_id",
         "path",
@@ -195,7 +201,7 @@ def truncated_content_lines(spark: SparkSession, folder: str) -> DataFrame:
 def _file_groups(spark: SparkSession, folder: str):
     t = tables(spark, folder)
     records = file_records(t)
-    groups = group_batches(records, ["file_id"])
+    groups = materialize(group_batches(records, ["file_id"]))
     per_file = groups.groupBy("file_id").agg(F.max("batch_max").alias("batch_max"))
     files = published(t).select("file_id", "modified_at", "path")
     marks = file_marks(files.join(per_file, "file_id", "left"))

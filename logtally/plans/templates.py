@@ -9,7 +9,7 @@
    occur, merge into one template with ``<*>`` at that position. Each round
    works on the cluster table (one row per template, far fewer than
    messages), merges at most one position per template, and is written to
-   the checkpoint folder to cut the lineage. A merge only adds wildcards,
+   the shared checkpoint folder to cut the lineage. A merge only adds wildcards,
    so the loop ends within as many rounds as the longest template has words.
 """
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.tokens import tokens
 from logtally.plans.inputs import tables, topic_events
+from logtally.session import materialize
 
 WILDCARD = "<*>"
 
@@ -65,10 +66,10 @@ def mine_templates(contents: DataFrame, min_variants: int = 2) -> DataFrame:
 
     Columns: template (words joined by spaces), words, messages, example.
     """
-    clusters = initial_clusters(contents).checkpoint()
+    clusters = materialize(initial_clusters(contents), "template_clusters")
     longest = clusters.agg(F.max(F.size("template"))).first()[0] or 0
     for _ in range(longest):
-        refined = refine_once(clusters, min_variants).checkpoint()
+        refined = materialize(refine_once(clusters, min_variants), "template_clusters")
         changed = refined.where("merged").limit(1).count()
         clusters = refined.drop("merged")
         if not changed:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -38,3 +38,18 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/logtally/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and continue from it.
+
+    Used for small aggregated tables that several branches of a plan read:
+    the input behind them is scanned and decoded once (one job, unlike an
+    RDD checkpoint, which computes its input twice), the lineage is cut, a
+    lost executor does not force a recomputation from the source, and the
+    read-back carries exact size statistics for join planning.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.operators.sequence import chunked_prefix
+from logtally.session import materialize
 from logtally.functions.times import window_start
 from logtally.schemas import ERROR_LEVELS, WATERMARK_DELAY_SECONDS, WINDOW_SECONDS
 
@@ -110,7 +111,7 @@ def topic_groups(
 
     ``events`` has ``batch`` (see :func:`minute_of`) and ``entry_time``.
     """
-    groups = group_batches(events, ["batch"], keys, level=level)
+    groups = materialize(group_batches(events, ["batch"], keys, level=level))
     per_batch = groups.groupBy("batch").agg(F.max("batch_max").alias("batch_max"))
     marks = batch_watermarks(per_batch, ["batch"], ["batch"], [day_of(F.col("batch"))], delay_seconds)
     joined = groups.join(marks, "batch", "left")
