@@ -1,0 +1,174 @@
+"""Streaming totals whose watermark advances once per broker minute.
+
+The totals rule moves the watermark at every minute of broker time: before
+minute ``m`` it is the largest event time of all earlier minutes minus the
+delay. Spark's built-in watermark moves once per micro-batch instead, so it
+gives that outcome only with one micro-batch per minute. This job gives it
+with micro-batches of any size (a backfill of a week in one batch, or one
+minute split over two batches) and survives restarts:
+
+* ``foreachBatch`` groups the batch per (minute, window, center), recomputes
+  the watermark of every minute in it from the carried marks, keeps the
+  groups the rule counts, and publishes one changelog row per (minute, key)
+  with the key's cumulative count.
+* The carried state is small and versioned by batch id below ``state``:
+  ``marks`` (one row: the largest event time before the latest minute, that
+  minute, and its largest event time so far) and ``open`` (cumulative counts
+  of windows that can still change). Windows that ended at or before the
+  watermark are pruned, so the state holds only open windows.
+* Batch ``N`` reads state ``N-1`` and overwrites its own outputs, so a retried
+  batch replaces itself; the query checkpoint keeps the source position.
+
+Messages must reach the job in broker order (offset order), as a topic or a
+folder of offset-ordered files delivers them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from logtally.operators.records import decode_messages, with_event_time
+from logtally.operators.sequence import chunked_prefix
+from logtally.operators.totals import TOTALS_JSON_OPTIONS
+from logtally.schemas import WATERMARK_DELAY_SECONDS
+from logtally.streaming.replay import counted, day_of, group_batches, minute_of
+
+KEY = ("start", "end", "center")
+MARKS_SCHEMA = "seen_max timestamp, last_minute timestamp, last_max timestamp"
+OPEN_SCHEMA = "start timestamp, end timestamp, center string, log_count bigint"
+
+
+def _previous_state(spark: SparkSession, state: str, batch_id: int):
+    if batch_id == 0:
+        return (None, None, None), spark.createDataFrame([], OPEN_SCHEMA)
+    prev = f"{state}/batch_id={batch_id - 1}"
+    marks = spark.read.schema(MARKS_SCHEMA).parquet(f"{prev}/marks").first()
+    open_counts = spark.read.schema(OPEN_SCHEMA).parquet(f"{prev}/open")
+    return (marks.seen_max, marks.last_minute, marks.last_max), open_counts
+
+
+def minute_step(
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    state: str,
+    changelog: str,
+    delay_seconds: int = WATERMARK_DELAY_SECONDS,
+) -> None:
+    """Process one micro-batch of messages (``published_at``, ``value``)."""
+    (seen_max, last_minute, last_max), open_counts = _previous_state(spark, state, batch_id)
+    here = f"{state}/batch_id={batch_id}"
+    delay = F.make_dt_interval(secs=F.lit(delay_seconds))
+
+    events = with_event_time(decode_messages(batch, keep=("published_at",))).withColumn(
+        "batch", minute_of(F.col("published_at"))
+    )
+    group_batches(events, ["batch"]).write.mode("overwrite").parquet(f"{here}/groups")
+    groups = spark.read.parquet(f"{here}/groups")
+
+    # Largest event time per minute, including the carried latest minute.
+    per_minute = groups.groupBy("batch").agg(F.max("batch_max").alias("batch_max"))
+    if last_minute is not None:
+        carried = spark.range(1).select(
+            F.lit(last_minute).cast("timestamp").alias("batch"),
+            F.lit(last_max).cast("timestamp").alias("batch_max"),
+        )
+        per_minute = per_minute.unionByName(carried).groupBy("batch").agg(
+            F.max("batch_max").alias("batch_max")
+        )
+    prior = chunked_prefix(
+        per_minute, value="batch_max", out="_prior", order=["batch"],
+        chunk=[day_of(F.col("batch"))], how="max", inclusive=False,
+    )
+    before = F.greatest(F.col("_prior"), F.lit(seen_max).cast("timestamp"))
+    marks = prior.select("batch", "batch_max", before.alias("_before"), (before - delay).alias("watermark"))
+
+    kept = groups.join(marks.select("batch", "watermark"), "batch", "left").where(
+        counted(F.col("end"), F.col("watermark"))
+    )
+    per_key = kept.groupBy("batch", *KEY).agg(F.sum("n").cast("bigint").alias("_n"))
+    running = per_key.withColumn(
+        "_run",
+        F.sum("_n").over(Window.partitionBy(*KEY).orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    prev = open_counts.select(*[F.col(c).alias(f"_p_{c}") for c in KEY], F.col("log_count").alias("_prev"))
+    cond = (
+        (running["start"] == prev["_p_start"])
+        & (running["end"] == prev["_p_end"])
+        & running["center"].eqNullSafe(prev["_p_center"])
+    )
+    changes = running.join(prev, cond, "left").select(
+        "batch", *KEY, (F.coalesce(F.col("_prev"), F.lit(0)) + F.col("_run")).cast("bigint").alias("log_count")
+    )
+    changes.write.mode("overwrite").parquet(f"{here}/changes")
+    changes = spark.read.parquet(f"{here}/changes")
+    published = changes.select("batch", *KEY, "log_count")
+    published.select(
+        F.col("batch").alias("minute"),
+        F.to_json(F.struct("start", "end", "center", "log_count"), TOTALS_JSON_OPTIONS).alias("value"),
+    ).write.mode("overwrite").parquet(f"{changelog}/batch_id={batch_id}")
+
+    # New marks: the latest minute, its largest time, and the largest time before it.
+    summary = marks.agg(
+        F.max("batch").alias("last_minute"),
+        F.max_by("batch_max", "batch").alias("last_max"),
+        F.max_by("_before", "batch").alias("seen_max"),
+    ).first()
+    if summary.last_minute is None:
+        new_marks = (seen_max, last_minute, last_max)
+    else:
+        new_marks = (summary.seen_max, summary.last_minute, summary.last_max)
+
+    # Open windows: carried counts updated by this batch, minus closed ones.
+    newest = changes.groupBy(*KEY).agg(F.max("log_count").alias("log_count"))
+    merged = open_counts.unionByName(newest).groupBy(*KEY).agg(F.max("log_count").alias("log_count"))
+    if new_marks[0] is not None:
+        horizon = F.lit(new_marks[0]).cast("timestamp") - delay
+        merged = merged.where(F.col("end") > horizon)
+    merged.write.mode("overwrite").parquet(f"{here}/open")
+    spark.createDataFrame([new_marks], MARKS_SCHEMA).write.mode("overwrite").parquet(f"{here}/marks")
+
+
+def minute_writer(state: str, changelog: str, delay_seconds: int = WATERMARK_DELAY_SECONDS
+                  ) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function running :func:`minute_step`."""
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        minute_step(batch.sparkSession, batch, batch_id, state, changelog, delay_seconds)
+
+    return step
+
+
+def start_minute_totals(
+    messages: DataFrame,
+    state: str,
+    changelog: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    delay_seconds: int = WATERMARK_DELAY_SECONDS,
+) -> StreamingQuery:
+    """Run the minute-watermark totals over a stream of ``published_at, value`` messages."""
+    return (
+        messages.select("published_at", "value").writeStream
+        .foreachBatch(minute_writer(state, changelog, delay_seconds))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def read_minute_changelog(spark: SparkSession, changelog: str) -> DataFrame:
+    """The published changes: batch_id, minute, value."""
+    return spark.read.parquet(changelog).select(
+        F.col("batch_id").cast("bigint").alias("batch_id"), "minute", "value"
+    )
+
+
+def fold_minute_changelog(changes: DataFrame) -> DataFrame:
+    """Final totals from decoded changes (batch_id, minute, start, end, center, log_count)."""
+    newest = F.max_by("log_count", F.struct("batch_id", "minute"))
+    return changes.groupBy(*KEY).agg(newest.alias("log_count"))

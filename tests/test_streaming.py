@@ -169,3 +169,77 @@ def test_error_totals_use_watermark_of_all_messages(spark, scratch, errors_only)
         jobs.start_totals(spark, topic, changelog, ckpt, errors_only=errors_only).awaitTermination()
     final = latest_totals(decode_totals(jobs.read_changelog(spark, changelog), keep=("seq",))).collect()
     assert {(r.start.minute, r.log_count) for r in final} == {(10, 1)}
+
+
+def test_minute_totals_match_replay_with_split_minutes(spark, scratch):
+    from pyspark.sql import Window
+
+    from logtally.sources.topics import read_folder_topic
+    from logtally.streaming import minute_totals
+    from logtally.streaming.replay import minute_of, topic_groups
+
+    # Made-up messages: (broker time, center, event time); minute 00:12 is
+    # split over two files and late rows arrive after their window closed.
+    rows = [
+        ("00:10:05", "Tokyo", "00:09:59.000"), ("00:10:30", "Tokyo", "00:10:20.000"),
+        ("00:11:10", "London", "00:11:00.000"), ("00:12:01", "Tokyo", "00:05:00.000"),
+        ("00:12:40", None, "00:12:30.000"),
+        ("00:12:50", "Tokyo", "00:08:00.000"), ("00:13:00", "Tokyo", "00:20:01.000"),
+        ("00:13:30", "London", "00:19:00.000"), ("00:14:00", "London", "00:10:00.500"),
+        ("00:14:10", "Tokyo", "bad"), ("00:21:00", "Tokyo", "00:20:30.000"),
+    ]
+    files = [rows[:4], rows[4:9], rows[9:]]
+
+    def message(center, t):
+        record = {"time": T0 + t, "logLevel": "INFO", "content": "x"}
+        if center is not None:
+            record["center"] = center
+        return json.dumps(record, separators=(",", ":"))
+
+    topic = f"{scratch}/topic"
+    os.makedirs(topic, exist_ok=True)
+    offset = 0
+    for index, chunk in enumerate(files):
+        frame = pd.DataFrame({
+            "offset": list(range(offset, offset + len(chunk))),
+            "partition": [0] * len(chunk),
+            "published_at": [pd.Timestamp(T0 + b, tz="UTC") for b, _, _ in chunk],
+            "value": [message(c, t) for _, c, t in chunk],
+        })
+        frame["partition"] = frame["partition"].astype("int32")
+        frame["published_at"] = frame["published_at"].astype("datetime64[us, UTC]")
+        offset += len(chunk)
+        frame.to_parquet(f"{topic}/part-{index}.parquet", index=False)
+        source = read_folder_topic(spark, topic, "offset bigint, partition int, published_at timestamp, value string")
+        minute_totals.start_minute_totals(
+            source, f"{scratch}/state", f"{scratch}/changelog", f"{scratch}/ckpt"
+        ).awaitTermination()
+
+    changes = decode_totals(
+        minute_totals.read_minute_changelog(spark, f"{scratch}/changelog"), keep=("batch_id", "minute")
+    )
+    per_minute = changes.groupBy("minute", "start", "end", "center").agg(
+        F.max_by("log_count", "batch_id").alias("log_count")
+    )
+    final = minute_totals.fold_minute_changelog(changes)
+
+    msgs = spark.createDataFrame(
+        [(i, dt.datetime.fromisoformat(T0 + b), message(c, t)) for i, (b, c, t) in enumerate(rows)],
+        "offset long, published_at timestamp, value string",
+    )
+    events = with_event_time(decode_messages(msgs, keep=("offset", "published_at"))).withColumn(
+        "batch", minute_of(F.col("published_at"))
+    )
+    groups = topic_groups(events).where("counted")
+    per_key = groups.groupBy("batch", "start", "end", "center").agg(F.sum("n").alias("n"))
+    w = Window.partitionBy("start", "end", "center").orderBy("batch")
+    replay_log = per_key.select("batch", "start", "end", "center", F.sum("n").over(w).alias("log_count"))
+    key = lambda r: (r[0], r[1], r[2] or "", r[3])
+    got_log = sorted((tuple(r) for r in per_minute.select("minute", "start", "center", "log_count").collect()), key=key)
+    want_log = sorted((tuple(r) for r in replay_log.select("batch", "start", "center", "log_count").collect()), key=key)
+    assert got_log == want_log
+    got = {(r.start.minute, r.center, r.log_count) for r in final.collect()}
+    # London 00:19 shares broker minute 00:13 with the 00:20:01 row, so it still counts;
+    # London 00:10:00.500 arrives after that minute and is dropped.
+    assert got == {(0, "Tokyo", 1), (10, "Tokyo", 1), (10, "London", 2), (10, None, 1),
+                   (20, "Tokyo", 2)}
