@@ -67,14 +67,20 @@ def archive_checks(time: Column, level: Column, center: Column) -> Column:
     return F.coalesce(shape_ok & parses & short, F.lit(False))
 
 
-def reject_reason(value: Column) -> Column:
+def reject_reason(value: Column, keys: Column | None = None, variant: Column | None = None) -> Column:
     """The archiver's first failed check for a message, or null when it passes.
 
     Checks in order: ``null``, ``not_json``, ``duplicate_key``,
     ``missing_field``, ``not_string``, ``bad_time``, ``too_long``.
+
+    ``keys`` (``json_object_keys(value)``) and ``variant``
+    (``try_parse_json(value)``) may be passed as columns computed in an
+    earlier projection; a CASE expression does not share subexpressions
+    between its branches, so computing them once saves two JSON parses per
+    message (see :func:`logtally.operators.records.with_reject_reason`).
     """
-    keys = F.json_object_keys(value)
-    variant = F.try_parse_json(value)
+    keys = F.json_object_keys(value) if keys is None else keys
+    variant = F.try_parse_json(value) if variant is None else variant
     present = F.lit(True)
     for name in RECORD_FIELDS:
         present = present & F.array_contains(keys, F.lit(name))

@@ -202,31 +202,43 @@ def format_archive_lines(archive: DataFrame) -> DataFrame:
     )
 
 
+def with_reject_reason(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``_keys`` and ``_variant`` (one JSON parse each) and the archive ``reason``.
+
+    The parses sit in their own projection so the checks and the field
+    lookups reuse them instead of parsing again in every CASE branch.
+    """
+    parsed = messages.select(
+        "*",
+        F.json_object_keys(F.col(value)).alias("_keys"),
+        F.try_parse_json(F.col(value)).alias("_variant"),
+    )
+    return parsed.withColumn(
+        "reason", reject_reason(F.col(value), F.col("_keys"), F.col("_variant"))
+    )
+
+
 def check_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each message's first failed archive check and, when it passes, its typed row.
 
-    Columns: offset, value, reason (null when valid) and the four archive
-    columns (null unless valid). One JSON parse per message serves the
-    checks and the field values.
+    Columns: offset, any ``keep`` columns, value, reason (null when valid)
+    and the four archive columns (null unless valid). One JSON parse per
+    message serves the checks and the field values.
     """
-    variant = F.try_parse_json(F.col("value"))
-    fields = {
-        name: F.try_variant_get(variant, f"$.{name}", "string")
+    extra = [c for c in keep if c not in ("offset", "value")]
+    checked = with_reject_reason(messages.select("offset", *extra, "value"))
+    field = {
+        name: F.try_variant_get(F.col("_variant"), f"$.{name}", "string")
         for name in ("time", "logLevel", "center", "content")
     }
-    extra = [c for c in keep if c not in ("offset", "value")]
-    checked = messages.select(
-        "offset", *extra, "value", reject_reason(F.col("value")).alias("reason"),
-        *[c.alias(f"_{n}") for n, c in fields.items()],
-    )
     ok = F.col("reason").isNull()
     return checked.select(
         "offset",
         *extra,
         "value",
         "reason",
-        F.when(ok, archive_time(F.col("_time"))).alias("log_time_stamp"),
-        F.when(ok, F.col("_logLevel")).alias("log_level"),
-        F.when(ok, F.col("_center")).alias("log_center"),
-        F.when(ok, F.col("_content")).alias("log_content"),
+        F.when(ok, archive_time(field["time"])).alias("log_time_stamp"),
+        F.when(ok, field["logLevel"]).alias("log_level"),
+        F.when(ok, field["center"]).alias("log_center"),
+        F.when(ok, field["content"]).alias("log_content"),
     )

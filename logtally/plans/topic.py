@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.json import reject_reason
 from logtally.functions.text import words
 from logtally.functions.times import archive_time
 from logtally.operators.changelog import keep_centers
 from logtally.operators.duplicates import repeated_groups
-from logtally.operators.records import check_messages, decode_messages, validate_messages
+from logtally.operators.records import (
+    check_messages,
+    decode_messages,
+    validate_messages,
+    with_reject_reason,
+)
 from logtally.operators.totals import encode_totals, error_counts, window_counts
 from logtally.plans.inputs import tables, topic_events
 from logtally.plans.reference_sql import DECODED_MESSAGES_CTE, with_ctes
@@ -38,7 +42,7 @@ def derive_event_time(spark: SparkSession, folder: str) -> DataFrame:
 def message_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Messages the archive rejects, counted by first failed check."""
     msgs = tables(spark, folder).log_messages
-    reasons = msgs.select(reject_reason(F.col("value")).alias("reason"))
+    reasons = with_reject_reason(msgs.select("value")).select("reason")
     # Valid messages form the null-reason group, whose count of reasons is 0.
     counted = reasons.groupBy("reason").agg(F.count("reason").alias("messages"))
     return counted.where(F.col("messages") > 0)

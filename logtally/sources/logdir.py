@@ -17,14 +17,17 @@ def split_file_lines(files: DataFrame) -> DataFrame:
     """``path, modified_at, value`` (whole file) to one row per line.
 
     Output: path, modified_at, line_no (1-based), value. A final newline
-    ends the last line rather than starting an empty one.
+    ends the last line rather than starting an empty one, and an empty file
+    has no lines. The split runs once per file; nothing else in the
+    projection reads the whole file, because expressions beside the explode
+    are evaluated once per output line.
     """
-    pieces = files.select(
-        "path", "modified_at", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
-        F.size(F.split(F.col("value"), "\n", -1)).alias("_n"),
+    text = F.col("value")
+    body = F.when(text.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(text)
+    pieces = files.where(text != "").select(
+        "path", "modified_at", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
     )
-    last_empty = (F.col("pos") == F.col("_n") - 1) & (F.col("line") == "")
-    return pieces.where(~last_empty).select(
+    return pieces.select(
         "path", "modified_at", (F.col("pos") + 1).cast("int").alias("line_no"), F.col("line").alias("value")
     )
 

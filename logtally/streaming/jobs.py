@@ -176,14 +176,18 @@ def read_changelog(spark: SparkSession, changelog: str) -> DataFrame:
 
 
 def start_all(
-    spark: SparkSession, log_dir: str, root: str, trigger: dict | None = None
+    spark: SparkSession, log_dir: str, root: str, trigger: dict | None = None,
+    max_files_per_trigger: int | None = 1,
 ) -> dict[str, StreamingQuery]:
     """Ingest, archive and totals from ``log_dir``; every folder and checkpoint below ``root``.
 
     With the default ``availableNow`` trigger the ingest finishes before its
     consumers start, so they see every record it wrote in this run.
     """
-    queries = start_ingest(spark, log_dir, f"{root}/records", f"{root}/line_rejects", f"{root}/_checkpoints/ingest", trigger)
+    queries = start_ingest(
+        spark, log_dir, f"{root}/records", f"{root}/line_rejects", f"{root}/_checkpoints/ingest", trigger,
+        max_files_per_trigger,
+    )
     if trigger is None:
         await_all(queries)
     queries.update(
