@@ -12,7 +12,6 @@ from logtally.operators.records import (
     parse_lines,
     parse_rejects,
     to_archive_rows,
-    with_event_time,
     with_tokens,
 )
 from logtally.operators.sequence import DEFAULT_BLOCK, chunked_prefix, previous_row
@@ -70,12 +69,6 @@ def archive_rows(spark: SparkSession, folder: str) -> DataFrame:
     return to_archive_rows(parse_lines(file_lines(tables(spark, folder))))
 
 
-def backfill_archive_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive rows a backfill from the published files would load."""
-    rows = archive_rows(spark, folder)
-    return rows.where("ok").drop("ok")
-
-
 def backfill_archive_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load the archive straight from the files; rejected lines go to a side table."""
     t = tables(spark, folder)

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.text import words
-from logtally.functions.times import archive_time
-from logtally.operators.changelog import keep_centers
 from logtally.operators.duplicates import repeated_groups
 from logtally.operators.records import (
     check_messages,
@@ -48,19 +46,6 @@ def message_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return counted.where(F.col("messages") > 0)
 
 
-def archive_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split messages into typed archive rows (with offset) and rejects.
-
-    Rows pass when the strict decode succeeds and the time text and name
-    lengths satisfy the archive's checks. Rejects keep offset, raw value and
-    the first failed check.
-    """
-    checked = check_messages(messages)
-    good = checked.where(F.col("reason").isNull()).select("offset", *ARCHIVE_COLUMNS)
-    bad = checked.where(F.col("reason").isNotNull()).select("offset", "value", "reason")
-    return good, bad
-
-
 def archive_log_records(spark: SparkSession, folder: str) -> DataFrame:
     """Validate every message strictly; append valid ones to the archive.
 
@@ -82,12 +67,6 @@ def archive_log_records(spark: SparkSession, folder: str) -> DataFrame:
     return good
 
 
-def archived_message_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows the archiver appends, without writing them."""
-    good, _ = archive_messages(tables(spark, folder).log_messages)
-    return good
-
-
 def topic_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per center and 10-minute event-time window; no lateness rule."""
     return window_counts(topic_events(tables(spark, folder)))
@@ -209,11 +188,6 @@ def top_content_words(spark: SparkSession, folder: str, k: int = 10, buckets: in
     return ranked.where(F.col("rank") <= k).select("logLevel", "rank", "word", "occurrences")
 
 
-def keep_chart_centers(df: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    """Rows whose ``center`` is one of the chart_series labels."""
-    return keep_centers(df, tables(spark, folder).chart_series)
-
-
 # DuckDB reference SQL for the jobs above.
 WINDOW_COUNTS_SQL = with_ctes(
     DECODED_MESSAGES_CTE,
