@@ -281,3 +281,11 @@ OUT_OF_ORDER_LINES_SQL = with_ctes(
                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - epoch_ms(entry_time) AS behind_ms
   FROM records WHERE entry_time IS NOT NULL) WHERE behind_ms > 60000""",
 )
+
+LATE_FILE_ARRIVALS_SQL = with_ctes(
+    PUBLISHED_LINES_CTE,
+    body="""SELECT p.file_id, p.host, m.max_time, p.modified_at,
+       CAST(floor((epoch_us(p.modified_at) - epoch_us(m.max_time)) / 1000000) AS BIGINT) AS delay_s
+FROM pub p JOIN (SELECT file_id, max(entry_time) AS max_time FROM records GROUP BY file_id) m USING (file_id)
+WHERE m.max_time IS NOT NULL AND epoch_us(p.modified_at) - epoch_us(m.max_time) > 600000000""",
+)

@@ -26,6 +26,7 @@ CASES = [
     (files.host_file_stats, files.HOST_FILE_STATS_SQL),
     (files.file_audit, files.FILE_AUDIT_SQL),
     (files.out_of_order_lines, files.OUT_OF_ORDER_LINES_SQL),
+    (files.late_file_arrivals, files.LATE_FILE_ARRIVALS_SQL),
     (streams.stream_totals, streams.WINDOW_TOTALS_STREAM_SQL),
     (streams.stream_late_data, streams.STREAM_LATE_DATA_SQL),
     (streams.watermark_progress, streams.WATERMARK_PROGRESS_SQL),
@@ -67,3 +68,14 @@ def test_job_matches_reference_sql(spark, request, folder_fixture, job, sql):
     got = job(spark, folder).collect()
     want = duck(folder).execute(sql).fetchall()
     assert same(got, want), diff(got, want)
+
+
+def test_late_file_arrivals_at_larger_scale(spark):
+    import os
+
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.1")
+    got = files.late_file_arrivals(spark, folder).collect()
+    want = duck(folder).execute(files.LATE_FILE_ARRIVALS_SQL).fetchall()
+    assert got and same(got, want), diff(got, want)
