@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.llm.decontamination import find_benchmark_passages
+from logtally.llm.fingerprints import fingerprint_documents
 from logtally.llm.line_dedup import drop_shared_lines
 from logtally.llm.mixing import mix_sources
+from logtally.llm.near_duplicates import near_duplicates
 from logtally.llm.token_counts import count_tokens
 from logtally.llm.token_files import read_tokens, write_tokens
 from logtally.llm.tokens import tokenizer_path
@@ -43,3 +46,23 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix takes whose sources weigh 5, 2 and 1 in turn."""
     mixed = mix_sources(_table(spark, tables_dir, "documents"), weights=(5, 2, 1), budget_share=1.5, epochs=2)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document by pairs of words, and the one document of it to keep."""
+    return near_duplicates(_table(spark, tables_dir, "documents"), width=2, percent=80)
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats 13 words in a row of a benchmark item, and of which items."""
+    documents, benchmark = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    found = find_benchmark_passages(documents, benchmark, width=13, share=20)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+    )
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A fingerprint of every document, compared with an edited copy and with the next document."""
+    return fingerprint_documents(_table(spark, tables_dir, "documents"))
