@@ -14,6 +14,7 @@ from logtally.llm.fingerprints import fingerprint_documents
 from logtally.llm.line_dedup import drop_shared_lines
 from logtally.llm.mixing import mix_sources
 from logtally.llm.near_duplicates import near_duplicates
+from logtally.llm.quality import score_quality
 from logtally.llm.token_counts import count_tokens
 from logtally.llm.token_files import read_tokens, write_tokens
 from logtally.llm.tokens import tokenizer_path
@@ -66,3 +67,19 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A fingerprint of every document, compared with an edited copy and with the next document."""
     return fingerprint_documents(_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, learned from three quarters of the labels.
+
+    The quarter of the ids whose CRC-32 leaves 2 modulo 4 is held out for
+    measuring and never learned from.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scored = score_quality(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), learn_from=~held_out
+    )
+    return scored.select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )

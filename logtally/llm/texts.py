@@ -95,11 +95,11 @@ def buffer_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words, A-Z lower-cased, and the first word's index of each text.
+def word_hashes(texts: pa.Array, letters: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words and the first word's index of each text.
 
-    A word is a longest run of bytes that ``letters`` marks. Words i of text t
-    are ``hashes[first[t]:first[t + 1]]``.
+    A word is a longest run of bytes that ``letters`` marks; with ``lower``,
+    A-Z count as a-z. The words of text t are ``hashes[first[t]:first[t + 1]]``.
     """
     raw, offsets = buffer_of(texts)
     inside = letters[raw]
@@ -111,11 +111,11 @@ def word_hashes(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.nd
     after = np.empty(len(raw), dtype=bool)
     after[-1:], after[:-1] = False, inside[1:]
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
-    return _hash_spans(raw, starts, ends), np.searchsorted(starts, offsets)
+    return _hash_spans(_LOWER[raw] if lower else raw, starts, ends), np.searchsorted(starts, offsets)
 
 
 def _hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Polynomial hash modulo 2**64 of each span of lower-cased bytes."""
+    """Polynomial hash modulo 2**64 of each span of bytes."""
     power, inverse = _power_table(_BASE), _power_table(pow(_BASE, -1, 1 << 64))
     out = np.empty(len(starts), dtype=_U64)
     at = 0
@@ -125,7 +125,7 @@ def _hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         if ends[at] - low > SLICE_BYTES:
             out[at] = _hash_long(raw[low : ends[at]])
         else:
-            part = _BYTE_VALUES[_LOWER[raw[low : ends[to - 1]]]]
+            part = _BYTE_VALUES[raw[low : ends[to - 1]]]
             part *= power[: len(part)]
             sums = np.zeros(len(part) + 1, dtype=_U64)
             np.cumsum(part, out=sums[1:])
@@ -139,7 +139,7 @@ def _hash_long(word: np.ndarray) -> np.uint64:
     """The same hash for a word longer than a slice, piece by piece."""
     power, total, factor = _power_table(_BASE), 0, 1
     for i in range(0, len(word), SLICE_BYTES):
-        piece = _BYTE_VALUES[_LOWER[word[i : i + SLICE_BYTES]]]
+        piece = _BYTE_VALUES[word[i : i + SLICE_BYTES]]
         total += factor * int((piece * power[: len(piece)]).sum(dtype=_U64))
         factor = factor * pow(_BASE, SLICE_BYTES, 1 << 64) % (1 << 64)
     return _U64(total % (1 << 64))
