@@ -6,14 +6,16 @@ one row per document (or page).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.llm.decontamination import find_benchmark_passages
 from logtally.llm.fingerprints import fingerprint_documents
+from logtally.llm.language import identify_languages
 from logtally.llm.line_dedup import drop_shared_lines
 from logtally.llm.mixing import mix_sources
 from logtally.llm.near_duplicates import near_duplicates
+from logtally.llm.personal_data import KINDS, find_personal_data
 from logtally.llm.quality import score_quality
 from logtally.llm.token_counts import count_tokens
 from logtally.llm.token_files import read_tokens, write_tokens
@@ -83,3 +85,36 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"),
     )
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every web page, from its text, ``lang`` attribute, address suffix and host."""
+    pages = _table(spark, tables_dir, "pages")
+    html = F.coalesce("html", F.lit(""))
+    unseen = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
+    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)", 1))
+    evidence = pages.select(
+        F.col("page_id").alias("id"), F.regexp_replace(html, unseen, " ").alias("text"),
+        F.regexp_extract(html, r"""(?i)<html\b[^>]*\slang\s*=\s*["']?([A-Za-z-]+)""", 1).alias("declared"),
+        F.regexp_extract(host, r"[^.]*$", 0).alias("suffix"), host.alias("host"),
+    )
+    return identify_languages(evidence).withColumnRenamed("id", "page_id")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the fixed-shape spans, and all spans."""
+    found = find_personal_data(_table(spark, tables_dir, "documents"))
+    names = F.array(*[F.lit(k) for k in KINDS])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(names, s["kind"]), s["start"].cast("string"), s["stop"].cast("string"))), ",")
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+    fixed = F.filter("spans", lambda s: s["kind"] < 4)
+    return found.select(
+        "doc_id", *[count(k) for k in range(4)],
+        F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
