@@ -17,9 +17,9 @@ import pyarrow as pa
 from logtally.llm.texts import buffer_of
 
 #: Distinct pieces that a Python worker remembers; the memory is emptied when full.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 #: Pieces joined into one call of the tokenizer.
-JOINED = 400
+JOINED = 1000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -40,8 +40,10 @@ def cuts(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     at = np.flatnonzero((raw == 0x20) | (raw == 0x0A))
     at = at[(at > 1) & (at < len(raw) - 1)]
     at = at[(plain[at - 1] | lead[at - 2]) & (plain[at + 1] | lead[at + 1])]
-    inner = np.setdiff1d(offsets, [0, len(raw)])
-    return np.union1d(np.concatenate([[0], inner]) if len(raw) else inner, at).astype(np.int64)
+    starts = np.zeros(len(raw) + 1, bool)
+    starts[at] = True
+    starts[offsets] = True
+    return np.flatnonzero(starts[:-1])
 
 
 class Encoder:
@@ -52,54 +54,69 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        #: Number of each known piece; piece i has the ids from ends[i] to ends[i + 1].
+        self.known: dict[bytes, int] = {}
+        self.ends = np.zeros(1, np.int64)
+        self.ids = np.zeros(0, np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids start and end."""
-        distinct, which, first = self._pieces(texts)
-        ids = self._ids(distinct)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        starts = np.cumsum(sizes) - sizes
-        table = np.concatenate([*ids, np.zeros(0, np.uint32)])
-        each = sizes[which]
-        ends = np.concatenate([[0], np.cumsum(each)])
-        source = np.repeat(starts[which] - ends[:-1], each) + np.arange(ends[-1])
-        return table[source], ends[first]
+        pieces, first = self._pieces(texts)
+        starts, sizes = self.ends[pieces], self.ends[pieces + 1] - self.ends[pieces]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])], ends[first]
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Number of ids of each text."""
-        distinct, which, first = self._pieces(texts)
-        sizes = np.fromiter(map(len, self._ids(distinct)), np.int64, len(distinct))
-        return np.diff(np.concatenate([[0], np.cumsum(sizes[which])])[first])
+        pieces, first = self._pieces(texts)
+        sizes = self.ends[pieces + 1] - self.ends[pieces]
+        return np.diff(np.concatenate([[0], np.cumsum(sizes)])[first])
 
-    @staticmethod
-    def _pieces(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """Distinct pieces, the piece at each position, and each text's first position."""
+    def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The number of the piece at each position, and each text's first position."""
         raw, offsets = buffer_of(texts)
         starts = cuts(raw, offsets)
         ends = np.concatenate([starts, [len(raw)]]).astype(np.int64)
-        pieces = pa.Array.from_buffers(
+        found = pa.Array.from_buffers(
             pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(raw))]
         ).dictionary_encode()
-        return pieces.dictionary.to_pylist(), pieces.indices.to_numpy(), np.searchsorted(starts, offsets)
-
-    def _ids(self, pieces: list[bytes]) -> list[np.ndarray]:
-        known = self.known
-        new = [p for p in pieces if p not in known]
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
+        distinct = found.dictionary.to_pylist()
+        self._learn(distinct)
+        numbers = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        return numbers[found.indices.to_numpy()], np.searchsorted(starts, offsets)
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        """Encode the pieces that are not known yet."""
+        new = [p for p in pieces if p not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self._forget()
             new = pieces
         # Pieces that begin with the boundary's own space can be encoded joined.
-        joined = [p for p in new if p[:1] in b" \n" and len(p) > 1 and self._visible_end(p)]
+        joined, alone = [], []
+        for p in new:
+            (joined if p[:1] in b" \n" and len(p) > 1 and self._visible_end(p) else alone).append(p)
+        ids, sizes = [self.ids], []
         for i in range(0, len(joined), JOINED):
-            group = joined[i : i + JOINED]
-            known.update(zip(group, self._split(group)))
-        alone = [p for p in new if p not in known]
+            texts = [p.decode() for p in joined[i : i + JOINED]]
+            found = self.tokenizer.encode("".join(texts), add_special_tokens=False)
+            ids.append(np.array(found.ids, np.uint32))
+            # The last character of a token lies in the piece that the token belongs to.
+            last = np.fromiter((end for _, end in found.offsets), np.int64, len(found))
+            upto = np.searchsorted(last, np.cumsum([len(t) for t in texts]), side="right")
+            sizes.append(np.diff(upto, prepend=0))
         for i in range(0, len(alone), JOINED):
-            group = alone[i : i + JOINED]
-            found = self.tokenizer.encode_batch([p.decode() for p in group], add_special_tokens=False)
-            known.update((p, np.array(e.ids, np.uint32)) for p, e in zip(group, found))
-        return [known[p] for p in pieces]
+            for found in self.tokenizer.encode_batch(
+                [p.decode() for p in alone[i : i + JOINED]], add_special_tokens=False
+            ):
+                ids.append(np.array(found.ids, np.uint32))
+                sizes.append(np.array([len(found)]))
+        if new:
+            self.known.update(zip(joined + alone, range(len(self.known), len(self.known) + len(new))))
+            self.ids = np.concatenate(ids)
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
 
     @staticmethod
     def _visible_end(piece: bytes) -> bool:
@@ -108,16 +125,6 @@ class Encoder:
             0x20 < second < 0x7F or 0xC3 <= second <= 0xDF
         )
 
-    def _split(self, group: list[bytes]) -> list[np.ndarray]:
-        """Ids of each piece, from one call over their joined text."""
-        texts = [p.decode() for p in group]
-        found = self.tokenizer.encode("".join(texts), add_special_tokens=False)
-        ids = np.array(found.ids, np.uint32)
-        ends = np.cumsum([len(t) for t in texts])
-        # The last character of a token lies in the piece that the token belongs to.
-        last = np.array([e for _, e in found.offsets], np.int64).reshape(-1)
-        return np.split(ids, np.searchsorted(last, ends[:-1], side="right"))
-
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
