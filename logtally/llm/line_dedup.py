@@ -45,12 +45,13 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 10, min_chars:
         rows.select("doc_id", "text_hash", F.transform(F.split("text", "\n", -1), hash_of).alias("lines")),
         "line-hashes",
     )
-    shared = (
+    shared = materialize(
         hashed.select(F.explode(F.array_distinct("lines")).alias("line"))
         .where(F.col("line").isNotNull())
         .groupBy("line").count()
         .where(F.col("count") >= min_documents)
-        .select("line")
+        .select("line"),
+        "shared-lines",
     )
     dropped = (
         hashed.select("doc_id", "text_hash", F.posexplode("lines").alias("position", "line"))

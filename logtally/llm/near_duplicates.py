@@ -7,9 +7,10 @@
 2. Texts with equal sets are one node from here on, however many there are.
 3. Nodes that share a band are candidates. Comparing all pairs of a band would
    grow with its square, so each band compares its members with one of them,
-   joins what is linked into components and repeats that with a member of
-   another component. What then still lies in different components of one
-   band is compared pair by pair, in the join itself, on the packed bits.
+   its centre, and joins what is linked into components. That is repeated for
+   bands that still span several components, with a random centre for each
+   band, so a node meets many centres at once. The few nodes that are then
+   still apart are compared with every node they share a band with.
 4. The packed bits estimate the similarity of a pair by counting equal
    positions and correcting for chance hits. The estimate only rules out pairs
    six standard deviations below the threshold; the full sets decide.
@@ -29,6 +30,8 @@ from logtally.llm.texts import BETWEEN_SPACES, mix, seeds, slices, windows, word
 from logtally.session import materialize
 
 MINIMA, BANDS, BITS = 128, 32, 2
+#: Rounds in which every open band compares its nodes with a random one.
+RANDOM_CENTRES = 2
 _FACTORS = (seeds(MINIMA, 2) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (seeds(MINIMA, 3) >> np.uint64(32)).astype(np.uint32)
 _BAND_SALTS = seeds(BANDS, 4)
@@ -160,7 +163,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     # One node for each distinct set: its smallest document.
     equal_sets = ("n_shingles", "set_a", "set_b")
-    nodes = usable.groupBy(*equal_sets).agg(F.min("doc_id").alias("id"))
+    nodes = materialize(usable.groupBy(*equal_sets).agg(F.min("doc_id").alias("id")), "distinct-sets")
     copies = usable.join(nodes, list(equal_sets)).where(F.col("doc_id") != F.col("id"))
     own = usable.join(nodes, list(equal_sets)).where(F.col("doc_id") == F.col("id"))
     links = _links(texts, own.select("id", "n_shingles", "bands", "packed"), width, percent)
@@ -181,7 +184,7 @@ def _links(texts: DataFrame, nodes: DataFrame, width: int, percent: int) -> Data
     """Confirmed links ``a, b`` that connect all nodes whose sets are similar enough."""
     banded = nodes.select("id", "n_shingles", "packed", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("band")
-    members = materialize(banded.join(shared, "band", "left_semi"), "band-members")
+    members = materialize(banded.join(materialize(shared, "shared-bands"), "band", "left_semi"), "band-members")
 
     candidates = members.select("id").distinct()
     sets = materialize(
@@ -189,39 +192,52 @@ def _links(texts: DataFrame, nodes: DataFrame, width: int, percent: int) -> Data
         .mapInArrow(_sets(width), f"id {texts.schema['doc_id'].dataType.simpleString()}, shingles array<long>"),
         "shingle-sets",
     )
-    confirmed = None
-    placed = members.withColumn("component", F.col("id"))
-    for centre in (F.min, F.max, None):
-        # Bands whose members are all connected have nothing left to find.
-        open_bands = placed.groupBy("band").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            *([centre(F.struct("component", "id", "n_shingles", "packed")).alias("c")] if centre else []),
-        ).where(F.col("low") != F.col("high"))
-        if centre:
-            other = open_bands.select("band", "c.*").toDF("band", "component_b", "b", "n_b", "packed_b")
-        else:
-            placed = materialize(placed.join(open_bands.select("band"), "band", "left_semi"), "open-bands")
-            other = placed.select(
-                "band", F.col("component").alias("component_b"), F.col("id").alias("b"),
-                F.col("n_shingles").alias("n_b"), F.col("packed").alias("packed_b"),
-            )
-        apart = F.col("component") != F.col("component_b") if centre else F.col("component") < F.col("component_b")
-        sizes_allow = 100 * F.least("n_shingles", "n_b") >= percent * F.greatest("n_shingles", "n_b")
-        pairs = (
-            placed.alias("m").join(other.alias("o"), "band")
-            .where(apart & sizes_allow & _may_reach(percent / 100, F.col("packed"), F.col("packed_b")))
-            .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
-            .distinct()
+
+    def similar(a: str, b: str) -> Column:
+        """Whether sizes and packed bits leave the pair of aliases ``a``, ``b`` a chance."""
+        sizes = [F.col(f"{x}.n_shingles") for x in (a, b)]
+        sizes_allow = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
+        return sizes_allow & _may_reach(percent / 100, F.col(f"{a}.packed"), F.col(f"{b}.packed"))
+
+    def pairs(joined: DataFrame) -> DataFrame:
+        return joined.select(F.least("m.id", "o.id").alias("a"), F.greatest("m.id", "o.id").alias("b")).distinct()
+
+    confirmed, placed = None, members.withColumn("component", F.col("id"))
+    for centre in (F.col("id"), *(F.xxhash64(F.lit(i), "band", "id") for i in range(RANDOM_CENTRES))):
+        open_bands = materialize(
+            placed.groupBy("band").agg(
+                F.min("component").alias("low"), F.max("component").alias("high"),
+                F.min(F.struct(centre.alias("turn"), "id", "component", "n_shingles", "packed")).alias("centre"),
+            ).where(F.col("low") != F.col("high")).select("band", "centre.*"),
+            "band-centres",
+        )
+        met = placed.alias("m").join(open_bands.alias("o"), "band").where(
+            (F.col("m.component") != F.col("o.component")) & similar("m", "o")
         )
-        found = materialize(_confirm(pairs, sets, percent), "confirmed-links")
+        found = materialize(_confirm(pairs(met), sets, percent), "confirmed-links")
         confirmed = found if confirmed is None else confirmed.union(found)
-        if centre:
-            joined = components(confirmed)
-            placed = (
-                members.join(joined, "id", "left")
-                .withColumn("component", F.coalesce("component", "id"))
-            )
-    return confirmed
+        placed = members.join(components(confirmed), "id", "left").withColumn(
+            "component", F.coalesce("component", "id")
+        )
+
+    # Each remaining pair is compared in the first of the bands that it shares. Halved hashes
+    # make the sets light enough to travel with the bands, so the join itself drops what is
+    # not similar; one percent of slack covers equal halves of different hashes.
+    halves = sets.select("id", F.transform("shingles", lambda x: F.shiftright(x, 32).cast("int")).alias("halves"))
+    spans = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    still_open = materialize(spans.where(F.col("low") != F.col("high")).select("band"), "open-bands")
+    apart = materialize(
+        placed.join(still_open, "band", "left_semi").join(nodes.select("id", "bands"), "id").join(halves, "id"),
+        "nodes-apart",
+    )
+    first_shared = F.array_min(F.array_intersect("m.bands", "o.bands"))
+    both = F.size(F.array_intersect("m.halves", "o.halves"))
+    overlap = 100 * both >= (percent - 1) * (F.size("m.halves") + F.size("o.halves") - both)
+    met = apart.alias("m").join(apart.alias("o"), "band").where(
+        (F.col("m.component") < F.col("o.component")) & similar("m", "o")
+        & (first_shared == F.col("band")) & overlap
+    )
+    return confirmed.union(_confirm(pairs(met), sets, percent))
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
