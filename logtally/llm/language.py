@@ -17,6 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +38,12 @@ _FOLDED[ord("0") : ord("9") + 1] = 32
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed trigrams with at least two letters, and the text of each."""
-    raw, offsets = buffer_of(texts)
+    """Hashed trigrams with at least one letter, text ends counting as spaces, and the text of each."""
+    raw, offsets = buffer_of(pc.binary_join_element_wise("", pc.fill_null(texts, ""), "", " "))
     text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     folded = _FOLDED[raw]
     a, b, c = folded[:-2], folded[1:-1], folded[2:]
-    good = (text_of[:-2] == text_of[2:]) & ((a != 32).astype(int) + (b != 32) + (c != 32) >= 2)
+    good = (text_of[:-2] == text_of[2:]) & ((a != 32) | (b != 32) | (c != 32))
     key = (a << np.uint32(16) | b << np.uint32(8) | c)[good]
     return (mix(key.astype(np.uint64)) >> np.uint64(64 - _BITS)).astype(np.int64), text_of[:-2][good]
 
