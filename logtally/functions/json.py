@@ -12,8 +12,34 @@ from pyspark.sql import functions as F
 from logtally.functions.times import ARCHIVE_TIME_SHAPE
 from logtally.schemas import ARCHIVE_MAX_CHARS, LINE_TIME_FORMAT, RECORD, RECORD_FIELDS
 
-# Lenient decode options: strict JSON quoting, everything else permissive.
-LENIENT_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+# Only what the JSON standard allows; what cannot be read gives nulls.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+
+
+def _in_array(value: Column) -> Column:
+    """The text as first element of an array whose second is 0.
+
+    Parsers stop at the end of the first value they find. Inside the array,
+    text after the value breaks the parse or adds elements.
+    """
+    return F.concat(F.lit("["), value, F.lit(",0]"))
+
+
+def is_json(value: Column) -> Column:
+    """True when the whole text is exactly one JSON value, white space around it aside."""
+    parts = F.from_json(_in_array(value), "array<string>", JSON_OPTIONS)
+    return F.coalesce((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == "0"), F.lit(False))
+
+
+def json_array(value: Column) -> Column:
+    """The variant that :func:`json_value` takes the text's value from."""
+    return F.try_parse_json(_in_array(value))
+
+
+def json_value(array: Column) -> Column:
+    """The text's one JSON value as a variant; null for other text and for repeated member names."""
+    alone = F.try_variant_get(array, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(array, "$[0]", "variant"))
 
 
 def decode_record(value: Column) -> Column:
@@ -23,7 +49,7 @@ def decode_record(value: Column) -> Column:
     value, numbers and objects become their JSON text, and missing members,
     JSON nulls, malformed text and non-objects give null fields.
     """
-    return F.from_json(value, RECORD, LENIENT_OPTIONS)
+    return F.when(is_json(value), F.from_json(value, RECORD, JSON_OPTIONS))
 
 
 def _field(variant: Column, name: str) -> Column:
@@ -35,16 +61,13 @@ def _is_string(field: Column) -> Column:
     return F.schema_of_variant(field).eqNullSafe(F.lit("STRING"))
 
 
-def strict_record(value: Column) -> Column:
+def strict_record(variant: Column) -> Column:
     """Strict decode into ``struct<valid, time, logLevel, center, content>``.
 
-    ``valid`` is true when the text is one JSON object (surrounding white
-    space allowed) without repeated member names whose members ``time``,
-    ``logLevel``, ``center`` and ``content`` are all JSON strings. The four
-    fields are set only when valid. ``try_parse_json`` rejects duplicate
-    member names, and a member lookup on a non-object yields null.
+    ``variant`` is the message's :func:`json_value`. ``valid`` is true when it
+    is an object whose members ``time``, ``logLevel``, ``center`` and
+    ``content`` are all JSON strings. The four fields are set only when valid.
     """
-    variant = F.try_parse_json(value)
     fields = {name: _field(variant, name) for name in RECORD_FIELDS}
     valid = F.lit(True)
     for name in RECORD_FIELDS:
@@ -67,20 +90,18 @@ def archive_checks(time: Column, level: Column, center: Column) -> Column:
     return F.coalesce(shape_ok & parses & short, F.lit(False))
 
 
-def reject_reason(value: Column, keys: Column | None = None, variant: Column | None = None) -> Column:
+def reject_reason(value: Column, keys: Column, variant: Column) -> Column:
     """The archiver's first failed check for a message, or null when it passes.
 
     Checks in order: ``null``, ``not_json``, ``duplicate_key``,
     ``missing_field``, ``not_string``, ``bad_time``, ``too_long``.
 
-    ``keys`` (``json_object_keys(value)``) and ``variant``
-    (``try_parse_json(value)``) may be passed as columns computed in an
-    earlier projection; a CASE expression does not share subexpressions
-    between its branches, so computing them once saves two JSON parses per
-    message (see :func:`logtally.operators.records.with_reject_reason`).
+    ``keys`` are the member names of the message's object, null when it is
+    not one JSON object, and ``variant`` is its :func:`json_value`, which is
+    null when a name is repeated at any depth. They come from an earlier
+    projection: a CASE expression does not share subexpressions between its
+    branches (see :func:`logtally.operators.records.with_reject_reason`).
     """
-    keys = F.json_object_keys(value) if keys is None else keys
-    variant = F.try_parse_json(value) if variant is None else variant
     present = F.lit(True)
     for name in RECORD_FIELDS:
         present = present & F.array_contains(keys, F.lit(name))
@@ -97,7 +118,7 @@ def reject_reason(value: Column, keys: Column | None = None, variant: Column | N
     return (
         F.when(value.isNull(), F.lit("null"))
         .when(keys.isNull(), F.lit("not_json"))
-        .when(F.size(keys) > F.size(F.array_distinct(keys)), F.lit("duplicate_key"))
+        .when(variant.isNull(), F.lit("duplicate_key"))
         .when(~present, F.lit("missing_field"))
         .when(~F.coalesce(strings, F.lit(False)), F.lit("not_string"))
         .when(~F.coalesce(time_ok, F.lit(False)), F.lit("bad_time"))

@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.json import archive_checks, decode_record, reject_reason, strict_record
+from logtally.functions.json import (
+    archive_checks,
+    decode_record,
+    is_json,
+    json_array,
+    json_value,
+    reject_reason,
+    strict_record,
+)
 from logtally.functions.text import format_line
 from logtally.functions.times import archive_time, event_time
 from logtally.functions.tokens import tokens
@@ -133,9 +141,9 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("offset",)) ->
 
 def validate_messages(messages: DataFrame, keep: tuple[str, ...] = ("offset",)) -> DataFrame:
     """Strict decode: ``valid`` plus the four fields when valid."""
-    return messages.select(
-        *[F.col(c) for c in keep], strict_record(F.col("value")).alias("_r")
-    ).select(*keep, "_r.valid", *[F.col(f"_r.{c}").alias(c) for c in RECORD_FIELDS])
+    parsed = messages.select(*keep, json_array(F.col("value")).alias("_array"))
+    parsed = parsed.select(*keep, json_value(F.col("_array")).alias("_variant"))
+    return parsed.select(*keep, strict_record(F.col("_variant")).alias("_r")).select(*keep, "_r.valid", *[F.col(f"_r.{c}").alias(c) for c in RECORD_FIELDS])
 
 
 def with_event_time(records: DataFrame, time: str = "time") -> DataFrame:
@@ -203,16 +211,16 @@ def format_archive_lines(archive: DataFrame) -> DataFrame:
 
 
 def with_reject_reason(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``_keys`` and ``_variant`` (one JSON parse each) and the archive ``reason``.
+    """Add ``_keys`` and ``_variant`` and the archive ``reason``.
 
-    The parses sit in their own projection so the checks and the field
+    The parses sit in their own projections so the checks and the field
     lookups reuse them instead of parsing again in every CASE branch.
     """
     parsed = messages.select(
         "*",
-        F.json_object_keys(F.col(value)).alias("_keys"),
-        F.try_parse_json(F.col(value)).alias("_variant"),
-    )
+        F.when(is_json(F.col(value)), F.json_object_keys(F.col(value))).alias("_keys"),
+        json_array(F.col(value)).alias("_array"),
+    ).withColumn("_variant", json_value(F.col("_array"))).drop("_array")
     return parsed.withColumn(
         "reason", reject_reason(F.col(value), F.col("_keys"), F.col("_variant"))
     )

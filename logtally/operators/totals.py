@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.times import window_start
-from logtally.schemas import ERROR_LEVELS, TOTAL, WINDOW
+from logtally.schemas import ERROR_LEVELS, WINDOW
 
 # Window bounds in changelog messages: ISO-8601 UTC with milliseconds.
 ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 TOTALS_JSON_OPTIONS = {"timestampFormat": ISO_UTC, "timeZone": "UTC"}
+TOTAL_TEXTS = "start string, end string, center string, log_count bigint"
+# Any ISO-8601 instant: seconds and their fraction are optional, the zone is not.
+INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def _seconds(duration: str) -> int:
@@ -36,16 +39,12 @@ def window_counts(
     plan is a partial count on each input partition, one exchange on the
     group key, and a final count, so a hot center costs one partial row per
     input partition and window.
-
-    Rows without a time fall into a group with a null start whose count of
-    times is 0; that group is dropped after the aggregation. Filtering them
-    before would let the optimizer move the filter, and with it the whole
-    decoding of the time, below any exchange that spreads the input.
     """
     seconds = _seconds(duration)
     start = window_start(F.col(time), seconds)
-    counted = events.groupBy(start.alias("start"), *keys).agg(F.count(time).alias(name))
-    return counted.where(F.col(name) > 0).select(
+    timed = events.where(F.col(time).isNotNull())
+    counted = timed.groupBy(start.alias("start"), *keys).agg(F.count(F.lit(1)).alias(name))
+    return counted.select(
         "start", (F.col("start") + F.make_dt_interval(secs=F.lit(seconds))).alias("end"), *keys, name
     )
 
@@ -60,12 +59,12 @@ def error_counts(
     """Per window and keys: ``total`` rows, ``errors`` (ERROR or FATAL), and the share."""
     seconds = _seconds(duration)
     start = window_start(F.col(time), seconds)
-    is_error = F.col(level).isin(*ERROR_LEVELS) & F.col(time).isNotNull()
-    counted = events.groupBy(start.alias("start"), *keys).agg(
-        F.count(time).alias("total"),
-        F.count(F.when(is_error, F.lit(1))).alias("errors"),
+    timed = events.where(F.col(time).isNotNull())
+    counted = timed.groupBy(start.alias("start"), *keys).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count(F.when(F.col(level).isin(*ERROR_LEVELS), F.lit(1))).alias("errors"),
     )
-    return counted.where(F.col("total") > 0).select(
+    return counted.select(
         "start",
         (F.col("start") + F.make_dt_interval(secs=F.lit(seconds))).alias("end"),
         *keys,
@@ -82,8 +81,14 @@ def encode_totals(totals: DataFrame) -> DataFrame:
 
 
 def decode_totals(messages: DataFrame, keep: Sequence[str] = ("offset",)) -> DataFrame:
-    """Decode changelog ``value`` into ``start, end, center, log_count``."""
-    parsed = F.from_json(F.col("value"), TOTAL, TOTALS_JSON_OPTIONS)
-    return messages.select(*keep, parsed.alias("_t")).select(
-        *keep, "_t.start", "_t.end", "_t.center", "_t.log_count"
-    )
+    """Decode changelog ``value`` into ``start, end, center, log_count``.
+
+    ``start`` and ``end`` may be any ISO-8601 instant, whatever its zone offset.
+    """
+    parsed = messages.select(*keep, F.from_json("value", TOTAL_TEXTS).alias("_t")).select(*keep, "_t.*")
+
+    def instant(name: str) -> Column:
+        with_seconds = F.regexp_replace(name, r"(T\d{2}:\d{2})([Z+-])", "$1:00$2")
+        return F.when(F.col(name).rlike(INSTANT), with_seconds.try_cast("timestamp")).alias(name)
+
+    return parsed.select(*keep, instant("start"), instant("end"), "center", "log_count")

@@ -87,15 +87,6 @@ def center_active_spells(spark: SparkSession, folder: str) -> DataFrame:
     return spells.drop("_island")
 
 
-def dense_counts(counts: DataFrame) -> DataFrame:
-    """Every window between a center's first and last active one; absent ones count 0."""
-    span = counts.groupBy("center").agg(F.min("start").alias("lo"), F.max("start").alias("hi"))
-    grid = span.select("center", F.explode(F.sequence("lo", "hi", _ten())).alias("start"))
-    return grid.join(counts.select("center", "start", "log_count"), ["center", "start"], "left").fillna(
-        0, subset=["log_count"]
-    )
-
-
 def window_count_anomalies(
     spark: SparkSession, folder: str, history: int = 144, min_history: int = 36,
     sigmas: float = 3.0, min_count: int = 5,
@@ -103,70 +94,68 @@ def window_count_anomalies(
     """Windows whose count is far above the center's recent level.
 
     The recent level is the mean and population standard deviation of the
-    previous ``history`` windows (zeros included); a window needs at least
-    ``min_history`` earlier windows to be judged.
+    previous ``history`` windows (fewer after the center's first one); a
+    window needs at least ``min_history`` earlier windows to be judged. Windows
+    without records count 0 and are never stored: they only add to the number
+    of windows that the sums are divided by.
     """
-    dense = dense_counts(_center_counts(spark, folder))
-    order = Window.partitionBy("center").orderBy("start")
-    recent = order.rowsBetween(-history, -1)
-    scored = dense.select(
-        "center",
-        "start",
-        "log_count",
-        (F.row_number().over(order) - 1).alias("_earlier"),
-        F.avg("log_count").over(recent).alias("mean"),
-        F.stddev_pop("log_count").over(recent).alias("stddev"),
+    counts = _center_counts(spark, folder).withColumn("slot", _slot())
+    center = Window.partitionBy("center")
+    recent = center.orderBy("slot").rangeBetween(-history, -1)
+    earlier = F.col("slot") - F.min("slot").over(center)
+    scored = counts.select(
+        "center", "start", "log_count", earlier.alias("earlier"), F.least(earlier, F.lit(history)).alias("n"),
+        F.coalesce(F.sum("log_count").over(recent), F.lit(0)).alias("total"),
+        F.coalesce(F.sum(F.col("log_count") * F.col("log_count")).over(recent), F.lit(0)).alias("squares"),
+    ).where(F.col("earlier") >= min_history)
+    spread = F.sqrt((F.col("n") * F.col("squares") - F.col("total") * F.col("total")).cast("double")) / F.col("n")
+    level = scored.select("center", "start", "log_count", (F.col("total") / F.col("n")).alias("mean"),
+                          spread.alias("stddev"))
+    return level.where(
+        (F.col("log_count") > F.col("mean") + sigmas * F.col("stddev")) & (F.col("log_count") >= min_count)
     )
-    flagged = scored.where(
-        (F.col("_earlier") >= min_history)
-        & (F.col("log_count") > F.col("mean") + sigmas * F.col("stddev"))
-        & (F.col("log_count") >= min_count)
-    )
-    return flagged.select("center", "start", "log_count", "mean", "stddev")
 
 
 def forecast_window_counts(spark: SparkSession, folder: str, days: int = 1) -> DataFrame:
-    """Forecast each center's 10-minute counts for the ``days`` after its data.
+    """Forecast each center's 10-minute counts for the ``days`` after the topic's last record."""
+    return seasonal_forecast(_center_counts(spark, folder), days)
 
-    The model is seasonal: a window's forecast is the center's mean count in
-    the same slot of the day (144 slots), scaled by how busy that weekday is
-    relative to the center's average day. Both factors come from the dense
-    history (absent windows count 0). The forecast starts at the first
-    midnight after the center's last active window.
-    """
-    dense = materialize(dense_counts(_center_counts(spark, folder)))
-    return seasonal_forecast(dense, days)
 
+def seasonal_forecast(counts: DataFrame, days: int = 1) -> DataFrame:
+    """Slot-of-day mean times weekday factor, from the midnight after the newest window on.
 
-def seasonal_forecast(dense: DataFrame, days: int = 1) -> DataFrame:
-    """Slot-of-day mean times weekday factor, for ``days`` days after the history."""
-    slot = (F.floor(F.unix_seconds("start") / WINDOW_SECONDS) % 144).cast("int")
-    weekday = F.dayofweek("start")
-    hist = dense.withColumn("slot", slot).withColumn("weekday", weekday).withColumn(
-        "day", F.to_date("start")
-    )
-    slot_mean = hist.groupBy("center", "slot").agg(F.avg("log_count").alias("slot_mean"))
-    daily = hist.groupBy("center", "day", "weekday").agg(F.sum("log_count").alias("day_total"))
-    overall = daily.groupBy("center").agg(F.avg("day_total").alias("avg_day"))
-    by_weekday = daily.groupBy("center", "weekday").agg(F.avg("day_total").alias("weekday_day"))
-    factor = by_weekday.join(overall, "center").select(
-        "center",
-        "weekday",
-        F.when(F.col("avg_day") > 0, F.col("weekday_day") / F.col("avg_day")).otherwise(1.0).alias("factor"),
-    )
-    last = dense.groupBy("center").agg(F.max("start").alias("last_start"))
-    first_day = F.date_add(F.to_date("last_start"), 1).cast("timestamp")
-    target = last.select(
-        "center",
-        F.explode(
-            F.sequence(first_day, first_day + F.expr(f"INTERVAL {days * 1440 - 10} MINUTES"), _ten())
-        ).alias("start"),
-    ).withColumn("slot", slot).withColumn("weekday", weekday)
-    out = target.join(slot_mean, ["center", "slot"], "left").join(factor, ["center", "weekday"], "left")
-    forecast = F.coalesce(F.col("slot_mean"), F.lit(0.0)) * F.coalesce(F.col("factor"), F.lit(1.0))
-    return out.select(
-        "center", "start", (F.col("start") + _ten()).alias("end"), forecast.alias("forecast")
+    A center's history runs from its first to its last active window. The mean
+    of a slot (144 a day) is over all its occurrences in the history, absent
+    windows counting 0. A weekday's factor is its records over those that the
+    slot means lead one to expect in the parts of that weekday the history
+    covers, so days that are only partly covered do no harm. How often each of
+    the week's 1,008 windows occurs follows from the two ends of the history;
+    no empty window is ever built.
+    """
+    week = 7 * 144
+    placed = counts.withColumn("index", _slot()).withColumn("place", F.pmod("index", F.lit(week)))
+    span = placed.groupBy("center").agg(F.min("index").alias("low"), F.max("index").alias("high"))
+    places = span.select("center", "low", "high", F.explode(F.sequence(F.lit(0), F.lit(week - 1))).alias("place"))
+    times = F.floor((F.col("high") - F.col("place")) / week) - F.floor((F.col("low") - 1 - F.col("place")) / week)
+    records = placed.groupBy("center", "place").agg(F.sum("log_count").alias("records"))
+    seen = places.join(records, ["center", "place"], "left").select(
+        "center", "place", times.alias("times"), F.coalesce("records", F.lit(0)).alias("records"),
+        (F.col("place") % 144).alias("slot"), F.floor(F.col("place") / 144).alias("weekday"),
     )
+    slot = Window.partitionBy("center", "slot")
+    seen = seen.withColumn("slot_mean", F.coalesce(
+        F.try_divide(F.sum("records").over(slot), F.sum("times").over(slot)), F.lit(0.0)))
+    weekday = Window.partitionBy("center", "weekday")
+    expected = F.sum(F.col("slot_mean") * F.col("times")).over(weekday)
+    factor = F.coalesce(F.try_divide(F.sum("records").over(weekday), expected), F.lit(1.0))
+    model = seen.select("center", "place", (F.col("slot_mean") * factor).alias("forecast"))
+
+    first_day = F.date_add(F.to_date(F.max("start")), 1).cast("timestamp")
+    target = counts.agg(first_day.alias("first")).where(F.col("first").isNotNull()).select(F.explode(
+        F.sequence("first", F.col("first") + F.expr(f"INTERVAL {days * 1440 - 10} MINUTES"), _ten())
+    ).alias("start"))
+    target = target.withColumn("place", F.pmod(_slot(), F.lit(week)))
+    return target.join(model, "place").select("center", "start", (F.col("start") + _ten()).alias("end"), "forecast")
 
 
 # DuckDB reference SQL for the jobs above.

@@ -11,6 +11,7 @@ from logtally.operators.records import (
     is_published,
     parse_lines,
     parse_rejects,
+    published_lines,
     to_archive_rows,
     with_tokens,
 )
@@ -21,12 +22,23 @@ from logtally.plans.reference_sql import PUBLISHED_LINES_CTE, with_ctes
 from logtally.schemas import WINDOW_SECONDS
 from logtally.session import fresh_dir, materialize
 from logtally.sources.sinks import write_rejects, write_table
+from logtally.sources.tables import stream_table
+from logtally.sources.topics import write_folder_topic
+from logtally.streaming import jobs
 from logtally.streaming.replay import counted, file_marks, group_batches, sum_counted
 
 
+def _line_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Published lines as a stream that reads each of the table's files once per checkpoint."""
+    return published_lines(tables(spark, folder).log_files, stream_table(spark, folder, "log_lines"))
+
+
 def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every published file, unchanged, once."""
-    return file_lines(tables(spark, folder)).select("file_id", "line_no", "value")
+    """Copy every line of every published file, unchanged, under a checkpoint that remembers what was read."""
+    root = fresh_dir(spark, "log_lines")
+    lines = _line_stream(spark, folder).select("file_id", "line_no", "value")
+    jobs.await_all({"lines": write_folder_topic(lines, f"{root}/lines", f"{root}/checkpoint")})
+    return spark.read.parquet(f"{root}/lines")
 
 
 def parse_log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,16 +64,17 @@ def encode_log_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch ingest: records to a topic folder, short lines to a rejects table.
+    """Run the ingest over the published lines: records to a topic folder, short lines to a rejects table.
 
-    Returns the messages written to the topic.
+    Both are checkpointed, so a restart sends nothing twice. Returns the
+    messages written to the topic.
     """
-    t = tables(spark, folder)
-    lines = file_lines(t)
-    topic = fresh_dir(spark, "records_topic")
-    write_table(encode_records(parse_lines(lines)), topic)
-    write_rejects(parse_rejects(lines), fresh_dir(spark, "line_rejects"))
-    return spark.read.parquet(topic)
+    root = fresh_dir(spark, "ingest")
+    jobs.await_all(jobs.start_ingest(
+        spark, folder, f"{root}/records", f"{root}/rejects", f"{root}/checkpoint",
+        lines=_line_stream(spark, folder), keep=("file_id", "line_no"),
+    ))
+    return spark.read.parquet(f"{root}/records")
 
 
 def archive_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
-"""What the streaming totals emit, evaluated exactly as batch plans.
+"""The streaming totals of the records topic, and what their watermark does.
 
-The records topic is consumed one broker minute per micro-batch; see
-:mod:`logtally.streaming.replay` for the watermark rule and the plan shape.
+The totals and error counts run as checkpointed streams. The reports on single
+batches evaluate the same rule, one broker minute per micro-batch, as batch
+plans; see :mod:`logtally.streaming.replay`.
 """
 
 from __future__ import annotations
@@ -10,17 +11,38 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.times import window_end, window_start
+from logtally.operators.totals import decode_totals
 from logtally.plans.inputs import tables, topic_events
 from logtally.schemas import WINDOW_SECONDS
 from logtally.plans.reference_sql import DECODED_MESSAGES_CTE, with_ctes
+from logtally.session import fresh_dir, use_utc
+from logtally.sources.tables import stream_table
+from logtally.streaming.minute_totals import fold_minute_changelog, read_minute_changelog, start_minute_totals
 from logtally.streaming.replay import counted, sum_counted, topic_groups, topic_marks
 
 
 def stream_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Final totals of the streaming count: per window and center, counted messages."""
+    """Stream the topic into totals per window and center; the totals its changelog adds up to."""
+    return _run_totals(spark, folder)
+
+
+def replayed_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals that the stream must reach, from one batch plan over the topic."""
     return sum_counted(topic_groups(topic_events(tables(spark, folder))))
 
 
+def _run_totals(spark: SparkSession, folder: str, errors_only: bool = False) -> DataFrame:
+    """Publish the changed counts of every batch under a checkpoint, then fold what was published."""
+    use_utc(spark)
+    root = fresh_dir(spark, "error_totals" if errors_only else "window_totals")
+    start_minute_totals(
+        stream_table(spark, folder, "log_messages"), f"{root}/state", f"{root}/changelog", f"{root}/checkpoint",
+        errors_only=errors_only,
+    ).awaitTermination()
+    changes = decode_totals(read_minute_changelog(spark, f"{root}/changelog"), keep=("batch_id", "minute"))
+    return fold_minute_changelog(changes).select("start", "end", "center", "log_count")
+
+
 def stream_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """The update-mode changelog: per batch, the keys it changed with cumulative counts.
 
@@ -70,9 +92,8 @@ def watermark_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_error_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Streamed ERROR and FATAL counts per window and center, under the totals' watermark."""
-    groups = topic_groups(topic_events(tables(spark, folder)), level="logLevel")
-    return sum_counted(groups, value="errors", name="errors")
+    """Stream ERROR and FATAL counts per window and center, under the totals' watermark."""
+    return _run_totals(spark, folder, errors_only=True).withColumnRenamed("log_count", "errors")
 
 
 def changelog_vs_recount(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,9 @@
    input partition, then one exchange).
 3. Refine until stable: clusters of the same length that agree everywhere
    except one position, where at least ``min_variants`` different words
-   occur, merge into one template with ``<*>`` at that position. Each round
+   occur, merge into one template with ``<*>`` at that position. Fewer variants
+   (``up`` and ``down``) may well be different messages. At least half of a
+   template's words stay, so unrelated short messages never merge. Each round
    works on the cluster table (one row per template, far fewer than
    messages), merges at most one position per template, and is written to
    the shared checkpoint folder to cut the lineage. A merge only adds wildcards,
@@ -49,7 +51,10 @@ def refine_once(clusters: DataFrame, min_variants: int) -> DataFrame:
         F.transform("template", lambda w, j: F.when(j == F.col("i"), F.lit(WILDCARD)).otherwise(w)),
     )
     groups = positions.groupBy("n", "i", "key").agg(F.countDistinct("word").alias("variants"))
-    mergeable = groups.where(F.col("variants") >= min_variants).select("n", "i", "key")
+    masked = F.size(F.filter("key", lambda w: w == WILDCARD))
+    mergeable = groups.where(
+        (F.col("variants") >= min_variants) & (2 * masked <= F.col("n"))
+    ).select("n", "i", "key")
     chosen = positions.join(mergeable, ["n", "i", "key"], "left_semi").groupBy("template").agg(
         F.min_by("key", "i").alias("new_template")
     )
@@ -61,7 +66,7 @@ def refine_once(clusters: DataFrame, min_variants: int) -> DataFrame:
     )
 
 
-def mine_templates(contents: DataFrame, min_variants: int = 2) -> DataFrame:
+def mine_templates(contents: DataFrame, min_variants: int = 3) -> DataFrame:
     """Templates of ``contents`` (a ``content`` column) refined until no merge applies.
 
     Columns: template (words joined by spaces), words, messages, example.

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from logtally.functions.text import words
 from logtally.operators.duplicates import repeated_groups
 from logtally.operators.records import (
-    check_messages,
     decode_messages,
     validate_messages,
     with_reject_reason,
@@ -17,9 +16,9 @@ from logtally.operators.totals import encode_totals, error_counts, window_counts
 from logtally.plans.inputs import tables, topic_events
 from logtally.plans.reference_sql import DECODED_MESSAGES_CTE, with_ctes
 from logtally.schemas import ARCHIVE_COLUMNS
-from logtally.session import fresh_dir
-from logtally.sources.sinks import write_rejects, write_table
-from logtally.sources.archive import append_parquet
+from logtally.session import fresh_dir, use_utc
+from logtally.sources.tables import stream_table
+from logtally.streaming import jobs
 
 
 def decode_log_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,30 +40,23 @@ def message_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Messages the archive rejects, counted by first failed check."""
     msgs = tables(spark, folder).log_messages
     reasons = with_reject_reason(msgs.select("value")).select("reason")
-    # Valid messages form the null-reason group, whose count of reasons is 0.
-    counted = reasons.groupBy("reason").agg(F.count("reason").alias("messages"))
-    return counted.where(F.col("messages") > 0)
+    return reasons.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def archive_log_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate every message strictly; append valid ones to the archive.
+    """Run the archiver over the topic: valid messages to the archive, others to a rejects table.
 
-    Messages are checked once into a staging table; the archive append (day
-    partitions), the rejects table and the returned rows are all cut from
-    it, so the JSON is parsed once per message. Invalid messages keep their
-    offset and raw value in the rejects table.
+    Both are checkpointed, so a restart archives nothing twice. Archive rows
+    keep the offset of their message; invalid messages keep their offset and
+    raw value.
     """
-    msgs = tables(spark, folder).log_messages
-    staged = fresh_dir(spark, "checked_messages")
-    write_table(check_messages(msgs), staged)
-    checked = spark.read.parquet(staged)
-    good = checked.where(F.col("reason").isNull()).select("offset", *ARCHIVE_COLUMNS)
-    append_parquet(good.drop("offset"), fresh_dir(spark, "archive"))
-    write_rejects(
-        checked.where(F.col("reason").isNotNull()).select("offset", "value", "reason"),
-        fresh_dir(spark, "message_rejects"),
-    )
-    return good
+    use_utc(spark)
+    root = fresh_dir(spark, "archiver")
+    jobs.await_all(jobs.start_archive(
+        spark, folder, f"{root}/archive", f"{root}/rejects", f"{root}/checkpoint",
+        messages=stream_table(spark, folder, "log_messages"), keep=("offset",),
+    ))
+    return spark.read.parquet(f"{root}/archive").select("offset", *ARCHIVE_COLUMNS)
 
 
 def topic_window_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,13 +156,11 @@ def approx_distinct_contents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def top_content_words(spark: SparkSession, folder: str, k: int = 10, buckets: int = 64) -> DataFrame:
+def top_content_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent content words per log level.
 
-    Word counts are ranked in two steps so that no task holds all the words
-    of a level: first within ``buckets`` hash buckets of words, keeping each
-    bucket's top ``k``, then among those candidates. Every word lives in one
-    bucket, so the global top ``k`` is always among the candidates.
+    Spark keeps the top ``k`` of each level in every task before the exchange,
+    so no task holds all the words of a level.
     """
     events = topic_events(tables(spark, folder)).where(
         F.col("logLevel").isNotNull() & F.col("content").isNotNull()
@@ -178,11 +168,7 @@ def top_content_words(spark: SparkSession, folder: str, k: int = 10, buckets: in
     exploded = events.select("logLevel", F.explode(words(F.col("content"))).alias("word"))
     counts = exploded.groupBy("logLevel", "word").agg(F.count(F.lit(1)).alias("occurrences"))
     order = [F.col("occurrences").desc(), F.col("word").asc()]
-    bucket = F.pmod(F.xxhash64("word"), F.lit(buckets))
-    local = counts.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("logLevel", bucket).orderBy(*order))
-    ).where(F.col("_r") <= k)
-    ranked = local.withColumn(
+    ranked = counts.withColumn(
         "rank", F.row_number().over(Window.partitionBy("logLevel").orderBy(*order)).cast("int")
     )
     return ranked.where(F.col("rank") <= k).select("logLevel", "rank", "word", "occurrences")

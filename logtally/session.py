@@ -51,5 +51,5 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)

@@ -28,8 +28,12 @@ def with_day(archive: DataFrame) -> DataFrame:
 
 
 def append_parquet(archive: DataFrame, path: str) -> None:
-    """Append archive rows to a Parquet table partitioned by ``day``."""
-    with_day(archive.select(*ARCHIVE_COLUMNS)).write.mode("append").partitionBy("day").parquet(path)
+    """Append archive rows to a Parquet table partitioned by ``day``.
+
+    Rows are gathered by day first, a large day in several tasks, so that a day
+    gets a few files of good size and not one from every task.
+    """
+    with_day(archive.select(*ARCHIVE_COLUMNS)).hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -8,41 +8,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Tables whose rows need CPU-heavy per-row work (JSON decoding, regular
-# expressions) before the first exchange.
-DECODED_TABLES = ("log_messages", "log_lines", "log_archive")
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the table ``name`` from ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many partitions as the cluster has task slots.
-
-    A Parquet file is split by row group, so a small table written as one
-    row group is read by one task and its per-row decoding runs on one core.
-    When the scan has fewer partitions than the default parallelism, rows are
-    dealt round-robin over that many partitions. Large inputs already have
-    more splits than slots and are left as they are: no extra exchange.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Follow the table ``name``: its files as a stream, each read once per checkpoint."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    # A stream takes a plain path for a folder; as a pattern it may also name a single file.
+    return spark.readStream.schema(schema).parquet(path.removesuffix("t") + "[t]")
 
 
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, d).log_lines``."""
 
-    def __init__(self, spark: SparkSession, folder: str, decoded: tuple[str, ...] = DECODED_TABLES):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.decoded = decoded
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name in ("spark", "folder", "decoded"):
+        if name.startswith("_") or name in ("spark", "folder"):
             raise AttributeError(name)
-        df = read_table(self.spark, self.folder, name)
-        return spread(df) if name in self.decoded else df
+        return read_table(self.spark, self.folder, name)

@@ -58,19 +58,24 @@ def start_ingest(
     rejects: str,
     checkpoint: str,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
+    lines: DataFrame | None = None,
+    keep: tuple[str, ...] = ("path", "line_no"),
 ) -> dict[str, StreamingQuery]:
     """Log files to record messages (``topic``) and short lines to ``rejects``.
 
+    ``lines`` may be any stream of numbered lines with a ``value`` column and
+    the columns ``keep`` that locate a line; by default the text files of
+    ``log_dir`` are read.
+
     Two queries read the directory, each with its own checkpoint below
     ``checkpoint``; each remembers the files it has read, so no file is sent
     twice across restarts.
     """
-    records = encode_records(
-        parse_lines(read_log_dir(spark, log_dir, True, max_files_per_trigger), keep=("path", "line_no")),
-        keep=("path", "line_no"),
-    )
-    bad = parse_rejects(read_log_dir(spark, log_dir, True, max_files_per_trigger), keep=("path", "line_no"))
+    if lines is None:
+        lines = read_log_dir(spark, log_dir, True, max_files_per_trigger)
+    records = encode_records(parse_lines(lines, keep=keep), keep=keep)
+    bad = parse_rejects(lines, keep=keep)
     return {
         "ingest": write_folder_topic(records, topic, f"{checkpoint}/records", _trigger(trigger)),
         "ingest_rejects": write_folder_topic(bad, rejects, f"{checkpoint}/rejects", _trigger(trigger)),
@@ -177,7 +182,7 @@ def read_changelog(spark: SparkSession, changelog: str) -> DataFrame:
 
 def start_all(
     spark: SparkSession, log_dir: str, root: str, trigger: dict | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> dict[str, StreamingQuery]:
     """Ingest, archive and totals from ``log_dir``; every folder and checkpoint below ``root``.
 
@@ -201,17 +206,22 @@ def start_all(
 
 
 def await_all(queries: dict[str, StreamingQuery]) -> None:
-    """Wait for every query; if one fails, stop the others and raise its error."""
+    """Wait for every query; as soon as one fails, stop the others and raise its error."""
     try:
-        for q in queries.values():
-            q.awaitTermination()
+        while running := [q for q in queries.values() if q.isActive]:
+            _raise_failure(queries)
+            running[0].awaitTermination(1)
+        _raise_failure(queries)
     finally:
-        failed = [q for q in queries.values() if q.exception() is not None]
-        if failed:
-            for q in queries.values():
-                if q.isActive:
-                    q.stop()
-            raise failed[0].exception()
+        for q in queries.values():
+            if q.isActive:
+                q.stop()
+
+
+def _raise_failure(queries: dict[str, StreamingQuery]) -> None:
+    for q in queries.values():
+        if q.exception() is not None:
+            raise q.exception()
 
 
 def run_until_failure(spark: SparkSession, queries: dict[str, StreamingQuery]) -> None:

@@ -58,8 +58,13 @@ def minute_step(
     state: str,
     changelog: str,
     delay_seconds: int = WATERMARK_DELAY_SECONDS,
+    errors_only: bool = False,
 ) -> None:
-    """Process one micro-batch of messages (``published_at``, ``value``)."""
+    """Process one micro-batch of messages (``published_at``, ``value``).
+
+    With ``errors_only`` the counts are of ERROR and FATAL messages; the
+    watermark still comes from all messages.
+    """
     (seen_max, last_minute, last_max), open_counts = _previous_state(spark, state, batch_id)
     here = f"{state}/batch_id={batch_id}"
     delay = F.make_dt_interval(secs=F.lit(delay_seconds))
@@ -67,7 +72,7 @@ def minute_step(
     events = with_event_time(decode_messages(batch, keep=("published_at",))).withColumn(
         "batch", minute_of(F.col("published_at"))
     )
-    group_batches(events, ["batch"]).write.mode("overwrite").parquet(f"{here}/groups")
+    group_batches(events, ["batch"], level="logLevel" if errors_only else None).write.mode("overwrite").parquet(f"{here}/groups")
     groups = spark.read.parquet(f"{here}/groups")
 
     # Largest event time per minute, including the carried latest minute.
@@ -90,7 +95,8 @@ def minute_step(
     kept = groups.join(marks.select("batch", "watermark"), "batch", "left").where(
         counted(F.col("end"), F.col("watermark"))
     )
-    per_key = kept.groupBy("batch", *KEY).agg(F.sum("n").cast("bigint").alias("_n"))
+    counts = F.sum("errors" if errors_only else "n").cast("bigint")
+    per_key = kept.groupBy("batch", *KEY).agg(counts.alias("_n")).where(F.col("_n") > 0)
     running = per_key.withColumn(
         "_run",
         F.sum("_n").over(Window.partitionBy(*KEY).orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)),
@@ -133,12 +139,12 @@ def minute_step(
     spark.createDataFrame([new_marks], MARKS_SCHEMA).write.mode("overwrite").parquet(f"{here}/marks")
 
 
-def minute_writer(state: str, changelog: str, delay_seconds: int = WATERMARK_DELAY_SECONDS
-                  ) -> Callable[[DataFrame, int], None]:
+def minute_writer(state: str, changelog: str, delay_seconds: int = WATERMARK_DELAY_SECONDS,
+                  errors_only: bool = False) -> Callable[[DataFrame, int], None]:
     """foreachBatch function running :func:`minute_step`."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        minute_step(batch.sparkSession, batch, batch_id, state, changelog, delay_seconds)
+        minute_step(batch.sparkSession, batch, batch_id, state, changelog, delay_seconds, errors_only)
 
     return step
 
@@ -150,11 +156,12 @@ def start_minute_totals(
     checkpoint: str,
     trigger: dict | None = None,
     delay_seconds: int = WATERMARK_DELAY_SECONDS,
+    errors_only: bool = False,
 ) -> StreamingQuery:
     """Run the minute-watermark totals over a stream of ``published_at, value`` messages."""
     return (
         messages.select("published_at", "value").writeStream
-        .foreachBatch(minute_writer(state, changelog, delay_seconds))
+        .foreachBatch(minute_writer(state, changelog, delay_seconds, errors_only))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -85,16 +85,14 @@ def group_batches(
     """Step 1: per (batch, window, keys): ``n`` records and ``batch_max``.
 
     With ``level`` set, also ``errors``: records whose level is ERROR or FATAL.
-    Records without a time form groups with ``n = 0``, removed after the
-    aggregation so that no filter is pushed below it (see
-    :func:`logtally.operators.totals.window_counts`).
+    Records without a time are not counted.
     """
-    has_time = F.col(time).isNotNull()
-    aggs = [F.count(time).alias("n"), F.max(time).alias("batch_max")]
+    aggs = [F.count(F.lit(1)).alias("n"), F.max(time).alias("batch_max")]
     if level is not None:
-        aggs.append(F.count(F.when(has_time & F.col(level).isin(*ERROR_LEVELS), F.lit(1))).alias("errors"))
+        aggs.append(F.count(F.when(F.col(level).isin(*ERROR_LEVELS), F.lit(1))).alias("errors"))
     start = window_start(F.col(time), seconds)
-    grouped = events.groupBy(*batch, start.alias("start"), *keys).agg(*aggs).where(F.col("n") > 0)
+    timed = events.where(F.col(time).isNotNull())
+    grouped = timed.groupBy(*batch, start.alias("start"), *keys).agg(*aggs)
     return grouped.select(
         *batch, "start", (F.col("start") + F.make_dt_interval(secs=F.lit(seconds))).alias("end"), *keys,
         *[a for a in ("n", "batch_max", "errors") if a in grouped.columns],

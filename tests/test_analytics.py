@@ -113,7 +113,7 @@ def test_top_words_match_brute_force(spark, sf001):
     for (level, word), c in counts.items():
         want.setdefault(level, []).append((-c, word))
     got = {}
-    for r in topic.top_content_words(spark, sf001, buckets=4).collect():
+    for r in topic.top_content_words(spark, sf001).collect():
         got.setdefault(r.logLevel, []).append((r.rank, r.word, r.occurrences))
     for level, items in want.items():
         items.sort()
@@ -155,11 +155,10 @@ def test_forecast_beats_previous_day_on_held_out_day(spark, sf001):
     last_day = counts.agg(F.max(F.to_date("start"))).first()[0]
     train = counts.where(F.to_date("start") < F.lit(last_day) - F.expr("INTERVAL 1 DAY"))
     held = counts.where(F.to_date("start") == F.lit(last_day) - F.expr("INTERVAL 1 DAY"))
-    dense = activity.dense_counts(train)
-    fc = activity.seasonal_forecast(dense, days=1)
+    fc = activity.seasonal_forecast(train, days=1)
     truth = held.select("center", "start", "log_count")
     joined = fc.join(truth, ["center", "start"], "left").fillna(0, subset=["log_count"])
-    previous = dense.select("center", (F.col("start") + F.expr("INTERVAL 1 DAY")).alias("start"),
+    previous = train.select("center", (F.col("start") + F.expr("INTERVAL 1 DAY")).alias("start"),
                             F.col("log_count").alias("prev"))
     scored = joined.join(previous, ["center", "start"], "left").fillna(0, subset=["prev"])
     err = scored.agg(
@@ -169,6 +168,26 @@ def test_forecast_beats_previous_day_on_held_out_day(spark, sf001):
     assert err.model <= err.naive
 
 
+def test_flat_history_forecasts_a_flat_day(spark):
+    """Histories that start and end in the middle of a day, one of them days before the other."""
+    starts = [dt.datetime(2025, 3, 5, 21, 50) + dt.timedelta(minutes=10 * i) for i in range(1200)]
+    rows = [(s, "Tokyo", 10) for s in starts] + [(s, "London", 4) for s in starts[:300]]
+    counts = spark.createDataFrame(rows, "start timestamp, center string, log_count long")
+    forecast = activity.seasonal_forecast(counts).collect()
+    next_day = (starts[-1] + dt.timedelta(days=1)).date()
+    assert len(forecast) == 288 and {r.start.date() for r in forecast} == {next_day}
+    assert {(r.center, round(r.forecast, 9)) for r in forecast} == {("Tokyo", 10.0), ("London", 4.0)}
+
+
+def test_unrelated_messages_keep_their_words(spark):
+    # Made-up message contents.
+    texts = ["link up on port a", "link down on port b", *(f"{a} {b}" for a, b in zip("abcdefgh", "stuvwxyz")),
+             *(f"{a} failed" for a in "abcdefgh"), *(f"{a} {b}" for a in "ijkl" for b in "mnop")]
+    found = {r.template for r in templates.mine_templates(spark.createDataFrame([(t,) for t in texts], "content string")).collect()}
+    assert {"link up on port a", "link down on port b", "a s", "h z", "<*> failed"} <= found
+    assert "<*> <*>" not in found
+
+
 def test_template_mining_masks_and_merges(spark):
     # Made-up message contents.
     contents = spark.createDataFrame(

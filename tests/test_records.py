@@ -10,7 +10,6 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from logtally.functions.json import reject_reason
 from logtally.operators.records import (
     check_messages,
     decode_messages,
@@ -21,6 +20,7 @@ from logtally.operators.records import (
     to_archive_rows,
     validate_messages,
     with_event_time,
+    with_reject_reason,
 )
 
 T = "2024-01-01 00:00:00.123"
@@ -116,11 +116,34 @@ def test_strict_validation(messages):
     assert set(fields.values()) == {None}
 
 
+def test_text_that_is_not_one_object_is_refused(spark):
+    good = '{"time":"2024-01-01 00:00:00.000","logLevel":"INFO","center":"T","content":"x"}'
+    # Made-up near misses; the first two are good.
+    texts = [good, f" {good}\n", good + good, good + "}", good + " x", good + ",1", good.replace('"x"', "NaN"),
+             good.replace('"', "'"), good.replace("x", "a\tb"), good[:-1] + ',"more":{"a":}}', "[" + good + "]"]
+    df = spark.createDataFrame(list(enumerate(texts)), "offset long, value string")
+    assert [r.center for r in decode_messages(df).orderBy("offset").collect()] == ["T", "T"] + [None] * 9
+    assert [r.valid for r in validate_messages(df).orderBy("offset").collect()] == [True, True] + [False] * 9
+
+
 def test_reject_reasons_in_order(spark):
     good = '{"time":"2024-01-01 00:00:00.000","logLevel":"INFO","center":"%s","content":"x"}'
+    full = good % "T"
     cases = {
         None: "null",
         "{bad": "not_json",
+        # Texts made up to look almost like one JSON object.
+        full + full: "not_json",
+        full + " x": "not_json",
+        full + "}": "not_json",
+        full + "]": "not_json",
+        full + ",1": "not_json",
+        full.replace('"', "'"): "not_json",
+        full.replace('"x"', '"a\tb"'): "not_json",
+        full.replace('"x"', "NaN"): "not_json",
+        full[:-1] + ',"more":{"a":}}': "not_json",
+        full[:-1] + ',"more":{"a":1,"a":2}}': "duplicate_key",
+        " \n" + full + "\t ": None,
         "[]": "not_json",
         '{"time":"a","time":"b"}': "duplicate_key",
         '{"time":"2024-01-01 00:00:00.000","logLevel":"INFO","content":"x"}': "missing_field",
@@ -130,7 +153,7 @@ def test_reject_reasons_in_order(spark):
         good % ("x" * 50): None,
     }
     df = spark.createDataFrame([(k,) for k in cases], "value string")
-    got = {r.value: r.reason for r in df.select("value", reject_reason(F.col("value")).alias("reason")).collect()}
+    got = {r.value: r.reason for r in with_reject_reason(df).collect()}
     assert got == cases
 
 
