@@ -12,7 +12,7 @@ from logtally.operators.sequence import chunked_prefix
 from logtally.session import materialize
 
 #: Rows that one chunk of an ordered sequence holds on average.
-CHUNK_ROWS = 1 << 14
+CHUNK_ROWS = 1 << 12
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], budget_share: float, epochs: int) -> DataFrame:
