@@ -9,8 +9,9 @@
    grow with its square, so each band compares its members with one of them,
    its centre, and joins what is linked into components. That is repeated for
    bands that still span several components, with a random centre for each
-   band, so a node meets many centres at once. The few nodes that are then
-   still apart are compared with every node they share a band with.
+   band, so a node meets many centres at once. Nodes whose bands are then
+   still apart are compared when they share one of their rarest shingles,
+   which all similar sets do.
 4. The packed bits estimate the similarity of a pair by counting equal
    positions and correcting for chance hits. The estimate only rules out pairs
    six standard deviations below the threshold; the full sets decide.
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.llm.links import components
@@ -220,26 +221,41 @@ def _links(texts: DataFrame, nodes: DataFrame, width: int, percent: int) -> Data
             "component", F.coalesce("component", "id")
         )
 
-    # Each remaining pair is compared in the first of the bands that it shares. Halved hashes
-    # make the sets light enough to travel with the bands, so the join itself drops what is
-    # not similar; one percent of slack covers equal halves of different hashes.
-    halves = sets.select("id", F.transform("shingles", lambda x: F.shiftright(x, 32).cast("int")).alias("halves"))
     spans = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    still_open = materialize(spans.where(F.col("low") != F.col("high")).select("band"), "open-bands")
+    still_open = spans.where(F.col("low") != F.col("high")).select("band")
     apart = materialize(
-        placed.join(still_open, "band", "left_semi").join(nodes.select("id", "bands"), "id").join(halves, "id"),
+        placed.join(still_open, "band", "left_semi").select("id", "component", "n_shingles", "packed").distinct(),
         "nodes-apart",
     )
-    first_shared = F.array_min(F.array_intersect("m.bands", "o.bands"))
-    both = F.size(F.array_intersect("m.halves", "o.halves"))
-    overlap = 100 * both >= (percent - 1) * (F.size("m.halves") + F.size("o.halves") - both)
-    met = apart.alias("m").join(apart.alias("o"), "band").where(
-        (F.col("m.component") < F.col("o.component")) & similar("m", "o")
-        & (first_shared == F.col("band")) & overlap
+    rare = materialize(_rare_shingles(apart, sets, percent), "rare-shingles")
+    # Two sets hold nothing in common before their first common shingle, so the places
+    # that it has in both bound their overlap.
+    most = F.least(F.col("m.n_shingles") - F.col("m.place"), F.col("o.n_shingles") - F.col("o.place"))
+    met = rare.alias("m").join(rare.alias("o"), "shingle").where(
+        (F.col("m.component") < F.col("o.component"))
+        & (100 * most >= percent * (F.col("m.n_shingles") + F.col("o.n_shingles") - most))
+        & similar("m", "o")
     )
     return confirmed.union(_confirm(pairs(met), sets, percent))
 
 
+def _rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles of ``nodes`` in which a similar set must share one, and their places.
+
+    The shingles of every node are ordered from the rarest to the most common
+    one among ``nodes``. Similar sets share ``percent`` % of either, so their
+    first common shingle comes before that share of the order is left.
+    """
+    held = nodes.join(sets, "id").select(*nodes.columns, F.explode("shingles").alias("shingle"))
+    counts = held.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    order = Window.partitionBy("id").orderBy(F.col("n").asc_nulls_first(), "shingle")
+    return (
+        held.join(counts, "shingle", "left").withColumn("place", F.row_number().over(order) - 1)
+        .where(F.col("n").isNotNull() & (100 * (F.col("n_shingles") - F.col("place")) >= percent * F.col("n_shingles")))
+        .drop("n")
+    )
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
