@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import string
 from collections import Counter
@@ -70,6 +71,26 @@ def test_drifting_copies_stay_one_group(spark):
     assert [r.doc_id for r in found if r.kept] == [0]
 
 
+def test_variants_around_the_threshold(spark):
+    """Made-up variants of one text share bands with each other, but only some pairs are similar enough."""
+    draw = random.Random(7)
+    texts = []
+    for i in range(90):
+        words = [f"w{k}" for k in range(80)]
+        for k in draw.sample(range(80), 2 + i % 9):
+            words[k] = f"x{draw.randrange(6)}"
+        texts.append(" ".join(words))
+    sets = [shingles(t, 2) for t in texts]
+    label = list(range(len(sets)))
+    links = [(a, b) for a, b in combinations(label, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    assert 5 < len(set(label)) < 80
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=2)
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(label))
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 20, 150])
 def test_benchmark_passages(spark, documents, part_bytes):
     rows = odd_rows()
