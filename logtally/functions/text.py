@@ -32,3 +32,17 @@ def words(text: Column) -> Column:
     add combining marks that would otherwise split a word.
     """
     return F.transform(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), F.lower)
+
+
+def escape_breaks(text: str) -> Column:
+    """The column ``text`` on one line: ``\\n`` and ``\\r`` for line breaks, two backslashes for one."""
+    one = F.replace(F.col(text), F.lit("\\"), F.lit("\\\\"))
+    return F.replace(F.replace(one, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
+def restore_breaks(text: str) -> Column:
+    """The text that :func:`escape_breaks` was given."""
+    def breaks(part: Column) -> Column:
+        return F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+
+    return F.array_join(F.transform(F.split(text, r"\\\\"), breaks), "\\")

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logtally.functions.text import escape_breaks, restore_breaks
 from logtally.operators.duplicates import repeated_groups
 from logtally.operators.records import format_archive_lines
 from logtally.plans.inputs import tables
@@ -37,16 +38,35 @@ def archive_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return written.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def archive_day_range_scan(
+    spark: SparkSession, folder: str, first: str = "2025-03-05", last: str = "2025-03-07"
+) -> DataFrame:
+    """Archive rows of the days ``first`` to ``last``, both included.
+
+    The archive is written partitioned by day; the filter on ``day`` lets the
+    scan open only the partitions of the range.
+    """
+    target = fresh_dir(spark, "archive_by_day")
+    append_parquet(tables(spark, folder).log_archive, target)
+    in_range = F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    return read_parquet(spark, target).where(in_range).select("day", *ARCHIVE_COLUMNS)
+
+
 def format_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Archive rows rendered in the generator's aligned line layout."""
     return format_archive_lines(tables(spark, folder).log_archive)
 
 
 def export_archive_text(spark: SparkSession, folder: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Export the archive as text files of at most ``rows_per_file`` lines; read them back."""
+    """Export the archive as text files of at most ``rows_per_file`` lines; read them back.
+
+    In the files, a line break inside a row is written as ``\\n`` or ``\\r`` and
+    a backslash as two, so every row is one line.
+    """
     target = fresh_dir(spark, "archive_text")
-    write_text_files(format_log_lines(spark, folder), target, rows_per_file)
-    return spark.read.option("lineSep", "\n").text(target)
+    rows = format_log_lines(spark, folder)
+    write_text_files(rows.select(escape_breaks("value").alias("value")), target, rows_per_file)
+    return spark.read.option("lineSep", "\n").text(target).select(restore_breaks("value").alias("value"))
 
 
 def level_mix_per_center(spark: SparkSession, folder: str) -> DataFrame:

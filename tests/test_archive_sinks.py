@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from logtally.plans import archive as jobs
 from logtally.sources import archive
 
 ROWS = [
@@ -45,3 +46,24 @@ def test_parquet_archive_prunes_days(spark, scratch):
     assert one_day.count() == 2
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_day_range_scan_opens_only_its_days(spark, scratch):
+    path = f"{scratch}/range-{uuid.uuid4().hex[:8]}"
+    _rows(spark).write.parquet(f"{path}/log_archive.parquet")
+    found = jobs.archive_day_range_scan(spark, path, "2024-01-02", "2024-01-03")
+    assert [(r.day, r.log_center) for r in found.collect()] == [(dt.date(2024, 1, 2), "London")]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    both = jobs.archive_day_range_scan(spark, path, "2024-01-01", "2024-01-02")
+    assert both.count() == len(ROWS)
+
+
+def test_text_export_keeps_line_breaks(spark, scratch):
+    path = f"{scratch}/breaks-{uuid.uuid4().hex[:8]}"
+    contents = ["a\nb", "a\\nb", "\\\n\r\\", "\\\\", "plain", "\r\n"]
+    rows = [(ROWS[0][0], "INFO", "Tokyo", c) for c in contents]
+    spark.createDataFrame(rows, _rows(spark).schema).write.parquet(f"{path}/log_archive.parquet")
+    found = jobs.export_archive_text(spark, path, rows_per_file=2).collect()
+    start = "2024-01-01 00:00:01.123   INFO     Tokyo "
+    assert sorted(r.value for r in found) == sorted(start + c for c in contents)
