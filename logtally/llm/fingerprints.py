@@ -1,15 +1,21 @@
-"""Fingerprints from prefix polynomial hashes, comparable without the texts.
+"""Likeness of texts and fingerprints from prefix polynomial hashes.
 
 ``PrefixHashes`` keeps, for one text, the polynomial hash of every prefix under
 two moduli. Any two spans are compared in constant time from them, and the
 longest common extension of two positions is found by binary search.
-A fingerprint keeps the hashes of up to 32 equal spans that cover the text.
+
+Two texts are aligned by short pieces whose borders depend only on the
+characters before them, so an insertion moves the pieces behind it but does not
+change them. Common extensions then carry equal pieces on to the very character
+at which the texts part. A fingerprint keeps a fixed choice of up to 32 short
+windows of the text, so near copies are also recognised without the texts.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +23,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtally.llm.texts import mix
 from logtally.session import materialize
 
 #: Primes below 2**31, so that products fit 64 bits, and a base for each.
 MODULI = (2147483647, 2147483629)
 BASES = (911382323, 972663749)
-SPANS = 32
+#: Windows in a fingerprint, characters in a window, and characters in a piece on average.
+KEPT, WINDOW, PIECE = 32, 12, 32
 
 
 class _Powers:
@@ -66,62 +74,108 @@ class PrefixHashes:
         return out
 
     def span(self, start: int, stop: int) -> int:
-        return int(self.spans(np.array([start]), np.array([stop]))[0])
+        out = 0
+        for sums, inverse, p in zip(self.sums, _INVERSES.upto(self.n + 1), MODULI):
+            out = out << 31 | (int(sums[stop]) - int(sums[start])) * int(inverse[start]) % p
+        return out
 
     def common_extension(self, start: int, other: PrefixHashes, at: int) -> int:
         """How many characters from ``start`` on equal those of ``other`` from ``at`` on."""
-        low, high = 0, min(self.n - start, other.n - at)
-        while low < high:
-            middle = (low + high + 1) // 2
-            if self.span(start, start + middle) == other.span(at, at + middle):
-                low = middle
-            else:
-                high = middle - 1
-        return low
-
-
-def fingerprint(text: str) -> str:
-    """Length, span width (a power of two) and the hash of each span, in hexadecimal."""
-    hashes = PrefixHashes(text)
-    width = 1
-    while width * SPANS < hashes.n:
-        width *= 2
-    starts = np.arange(0, hashes.n, width)
-    spans = hashes.spans(starts, np.minimum(starts + width, hashes.n))
-    return f"{hashes.n:x}.{width:x}." + "".join(f"{x:016x}" for x in spans.tolist())
-
-
-def _read(value: str) -> tuple[int, int, list[int]]:
-    n, width, spans = value.split(".")
-    return int(n, 16), int(width, 16), [int(spans[i : i + 16], 16) for i in range(0, len(spans), 16)]
-
-
-def _wider(width: int, spans: list[int]) -> list[int]:
-    """Hashes of spans twice as wide, from those of their halves."""
-    power = [pow(b, width, p) for b, p in zip(BASES, MODULI)]
-    out = []
-    for i in range(0, len(spans), 2):
-        left, right = spans[i], spans[i + 1] if i + 1 < len(spans) else 0
-        high = ((left >> 31) + (right >> 31) * power[0]) % MODULI[0]
-        low = ((left & 0x7FFFFFFF) + (right & 0x7FFFFFFF) * power[1]) % MODULI[1]
-        out.append(high << 31 | low)
-    return out
-
-
-def likeness(a: str, b: str) -> float:
-    """Share of the longer text that lies in spans equal at the same place: 1 for equal texts, 0 to 1."""
+        return _longest(min(self.n - start, other.n - at),
+                        lambda n: self.span(start, start + n) == other.span(at, at + n))
+
+    def common_extension_back(self, stop: int, other: PrefixHashes, at: int) -> int:
+        """How many characters before ``stop`` equal those of ``other`` before ``at``."""
+        return _longest(min(stop, at), lambda n: self.span(stop - n, stop) == other.span(at - n, at))
+
+    @cached_property
+    def windows(self) -> np.ndarray:
+        """A 32-bit number for each run of ``WINDOW`` characters; a shorter text is one run."""
+        width, p = min(WINDOW, self.n), np.uint64(MODULI[0])
+        sums, inverse = self.sums[0], _INVERSES.upto(self.n + 1)[0]
+        count = self.n - width + 1
+        return mix((sums[width:] + p - sums[:count]) % p * inverse[:count] % p) >> np.uint64(32)
+
+    @cached_property
+    def pieces(self) -> tuple[np.ndarray, np.ndarray]:
+        """Borders of the pieces that cover the text, and a key for each piece.
+
+        A piece ends behind a window with a small number. The keys of equal
+        pieces of one text differ by how often the piece came before.
+        """
+        cuts = np.flatnonzero(self.windows < (1 << 32) // PIECE) + WINDOW
+        borders = np.concatenate([[0], cuts[cuts < self.n], [self.n]])
+        keys = mix(self.spans(borders[:-1], borders[1:]))
+        order = np.argsort(keys, kind="stable")
+        ordered, place = keys[order], np.arange(len(keys))
+        keys[order] += (place - np.searchsorted(ordered, ordered)).astype(np.uint64)
+        return borders, keys
+
+
+def _longest(most: int, equal: Callable[[int], bool]) -> int:
+    """The largest length up to ``most`` for which ``equal`` holds; it holds for all shorter ones."""
+    reach = 1
+    while reach <= most and equal(reach):
+        reach *= 2
+    low, high = reach // 2, min(reach - 1, most)
+    while low < high:
+        middle = (low + high + 1) // 2
+        if equal(middle):
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def likeness(a: PrefixHashes, b: PrefixHashes) -> float:
+    """Share of the longer text that the other one has too, at whatever place: 1 for equal texts, 0 to 1."""
+    if not a.n or not b.n:
+        return float(a.n == b.n)
+    (borders_a, keys_a), (borders_b, keys_b) = a.pieces, b.pieces
+    _, i, j = np.intersect1d(keys_a, keys_b, assume_unique=True, return_indices=True)
+    order = np.argsort(i)
+    i, j = i[order], j[order]
+    # Equal pieces that follow each other in both texts are one passage.
+    new = np.ones(len(i) + 1, bool)
+    new[1:-1] = (np.diff(i) != 1) | (np.diff(j) != 1)
+    first, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+    starts_a, starts_b = borders_a[i[first]].tolist(), borders_b[j[first]].tolist()
+    passages = zip(starts_a, starts_b, (borders_a[i[last] + 1] - borders_a[i[first]]).tolist())
+    in_a, in_b = [], []
+    for at_a, at_b, n in [(0, 0, 0), *passages, (a.n, b.n, 0)]:
+        back = a.common_extension_back(at_a, b, at_b)
+        n += a.common_extension(at_a + n, b, at_b + n)
+        in_a.append((at_a - back, at_a + n))
+        in_b.append((at_b - back, at_b + n))
+    return min(_covered(in_a), _covered(in_b)) / max(a.n, b.n)
+
+
+def _covered(passages: list[tuple[int, int]]) -> int:
+    """Characters in at least one passage."""
+    total = until = 0
+    for start, stop in sorted(passages):
+        total += max(0, stop - max(start, until))
+        until = max(until, stop)
+    return total
+
+
+def fingerprint(hashes: PrefixHashes) -> str:
+    """Length, hash of the whole text and its smallest distinct window numbers, in hexadecimal."""
+    windows = hashes.windows
+    low = windows[windows < (1 << 32) // PIECE]
+    kept = np.unique(low)
+    if len(kept) < KEPT:
+        kept = np.unique(windows)
+    return f"{hashes.n:x}.{hashes.span(0, hashes.n):x}." + "".join(f"{x:08x}" for x in kept[:KEPT].tolist())
+
+
+def estimated_likeness(a: str, b: str) -> float:
+    """Share of the windows of two texts that both have, estimated from their fingerprints alone."""
     if a == b:
         return 1.0
-    (n_a, width_a, spans_a), (n_b, width_b, spans_b) = _read(a), _read(b)
-    while width_a < width_b:
-        width_a, spans_a = width_a * 2, _wider(width_a, spans_a)
-    while width_b < width_a:
-        width_b, spans_b = width_b * 2, _wider(width_b, spans_b)
-    same = 0
-    for i, (x, y) in enumerate(zip(spans_a, spans_b)):
-        if x == y:
-            same += min(width_a, n_a - i * width_a)
-    return same / max(n_a, n_b)
+    kept = [{x[i : i + 8] for i in range(0, len(x), 8)} for x in (a.split(".")[2], b.split(".")[2])]
+    smallest = sorted(kept[0] | kept[1])[:KEPT]
+    return sum(x in kept[0] and x in kept[1] for x in smallest) / len(smallest)
 
 
 def with_next_start(text: str, following: str) -> str:
@@ -134,11 +188,11 @@ _RESULT = ("n_chars long, edited_sha256 string, fingerprint string, edited_finge
            "near_edited double, near_next double")
 
 
-def _compared(text: str, own: str, following: str, next_own: str) -> tuple:
+def _compared(text: str, own: PrefixHashes, following: str, next_own: PrefixHashes) -> tuple:
     edited = with_next_start(text, following)
-    changed = fingerprint(edited)
+    changed = PrefixHashes(edited)
     digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
-    return len(text), digest, own, changed, likeness(own, changed), likeness(own, next_own)
+    return len(text), digest, fingerprint(own), fingerprint(changed), likeness(own, changed), likeness(own, next_own)
 
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
@@ -147,8 +201,8 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited, near_next`` of every row. The edited text ends with the start
     of the next document in descending order of ``doc_id``; the last document
-    is followed by the first. ``near_edited`` and ``near_next`` compare the
-    document's fingerprint with those of the edited text and of the next one.
+    is followed by the first. ``near_edited`` and ``near_next`` are the
+    ``likeness`` of the document to the edited text and to the next document.
 
     Texts are shuffled once into ordered ranges, in which each task sees a
     document and its successor. Only the two texts at each border between
@@ -171,7 +225,7 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                own = fingerprint(text)
+                own = PrefixHashes(text)
                 if last:
                     rows.append((last[0], *_compared(last[1], last[2], text, own), part, None, None))
                 else:
@@ -197,9 +251,9 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                own = fingerprint(row["last_text"])
+                own = PrefixHashes(row["last_text"])
                 rows.append((row["doc_id"], *_compared(
-                    row["last_text"], own, row["following"], fingerprint(row["following"]))))
+                    row["last_text"], own, row["following"], PrefixHashes(row["following"]))))
             yield _batch(rows, closed)
 
     closed = pa.schema(list(schema)[:7])

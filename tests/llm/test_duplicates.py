@@ -11,7 +11,9 @@ from itertools import combinations
 import pytest
 
 from logtally.llm.decontamination import find_benchmark_passages
-from logtally.llm.fingerprints import PrefixHashes, fingerprint, fingerprint_documents, likeness, with_next_start
+from logtally.llm.fingerprints import (
+    PrefixHashes, estimated_likeness, fingerprint, fingerprint_documents, likeness, with_next_start,
+)
 from logtally.llm.line_dedup import drop_shared_lines
 from logtally.llm.near_duplicates import near_duplicates
 from tests.llm.corpus import odd_rows
@@ -130,6 +132,8 @@ def test_span_equality_and_common_extension():
             assert (left.span(i, j) == right.span(0, min(j - i, len(b)))) == (a[i:j] == b[: min(j - i, len(b))])
     assert left.common_extension(3, right, 0) == len("the same word")
     assert left.common_extension(0, right, 0) == 0
+    assert left.common_extension_back(16, right, 13) == len("the same word")
+    assert left.common_extension_back(len(a), right, len(b)) == 0
 
 
 def test_fingerprints(documents, nothing):
@@ -139,8 +143,9 @@ def test_fingerprints(documents, nothing):
     for (doc_id, text, *_), (_, following, *_) in zip(order, order[1:] + order[:1]):
         text, following = text or "", following or ""
         edited = with_next_start(text, following)
-        own, other = fingerprint(text), fingerprint(edited)
-        expected[doc_id, len(text), own, other, likeness(own, other), likeness(own, fingerprint(following))] += 1
+        own, other, after = PrefixHashes(text), PrefixHashes(edited), PrefixHashes(following)
+        near = likeness(own, other), likeness(own, after)
+        expected[doc_id, len(text), fingerprint(own), fingerprint(other), *near] += 1
     found = fingerprint_documents(documents).drop("edited_sha256").collect()
     assert Counter(map(tuple, found)) == expected
     assert fingerprint_documents(nothing).count() == 0
@@ -148,7 +153,28 @@ def test_fingerprints(documents, nothing):
 
 def test_likeness_follows_the_edit():
     text = "".join(chr(97 + i * i % 26) for i in range(5000))
-    assert likeness(fingerprint(text), fingerprint(text)) == 1
-    assert 0.4 < likeness(fingerprint(text), fingerprint(text[:2600] + "#" * 2400)) <= 0.52
-    assert 0.4 < likeness(fingerprint(text), fingerprint(text[:2500])) <= 0.5  # spans of another width
-    assert likeness(fingerprint(text), fingerprint("")) == 0
+    whole = PrefixHashes(text)
+    assert likeness(whole, PrefixHashes(text)) == 1
+    assert 0.4 < likeness(whole, PrefixHashes(text[:2600] + "#" * 2400)) <= 0.52
+    assert 0.4 < likeness(whole, PrefixHashes(text[:2500])) <= 0.5
+    assert likeness(whole, PrefixHashes("")) == 0
+
+
+def test_likeness_does_not_depend_on_the_place(spark):
+    draw = random.Random(3)
+    words = ["".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(600)]
+    text = " ".join(words)
+    moved = " ".join(words[:2] + ["inserted"] + words[2:])
+    changed = " ".join("other" if i % 20 == 7 else w for i, w in enumerate(words))
+    stranger = " ".join("".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(600))
+    own = PrefixHashes(text)
+    assert likeness(own, PrefixHashes(moved)) == len(text) / len(moved)
+    assert likeness(own, PrefixHashes(" ".join(words[300:] + words[:300]))) > 0.99
+    assert 0.9 < likeness(own, PrefixHashes(changed)) < 0.97
+    assert likeness(own, PrefixHashes(stranger)) < 0.02
+    assert likeness(own, PrefixHashes(text * 2)) == pytest.approx(0.5, abs=0.01)
+    assert estimated_likeness(fingerprint(own), fingerprint(PrefixHashes(moved))) > 0.9
+    assert estimated_likeness(fingerprint(own), fingerprint(PrefixHashes(changed))) > 0.5
+    assert estimated_likeness(fingerprint(own), fingerprint(PrefixHashes(stranger))) < 0.1
+    rows = spark.createDataFrame([(1, text), (2, moved)], "doc_id long, text string")
+    assert all(r.near_next > 0.99 for r in fingerprint_documents(rows).collect())
