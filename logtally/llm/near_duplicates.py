@@ -1,7 +1,7 @@
 """Near-duplicate documents by b-bit MinHash, with every link confirmed on full sets.
 
 1. Each text becomes a set of word shingles and 128 minima over that set. The
-   minima form 32 bands of four; their two lowest bits are packed into four
+   minima form 32 bands of four; two mixed bits of each are packed into four
    64-bit words. Two documents of similarity 0.8 share a band with a
    probability of 1 - 5e-8.
 2. Texts with equal sets are one node from here on, however many there are.
@@ -73,7 +73,9 @@ def _signatures(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
     keys = np.broadcast_to(_BAND_SALTS, rows.shape[:2]).copy()
     for r in range(rows.shape[2]):
         keys = mix(keys ^ rows[:, :, r])
-    planes = [np.packbits((minima >> np.uint32(b)) & 1 == 1, axis=1).view(np.uint64) for b in range(BITS)]
+    # The low bits of a minimum depend only on those of its shingle, so they are mixed first.
+    mixed = mix(minima)
+    planes = [np.packbits((mixed >> np.uint64(b)) & np.uint64(1) == 1, axis=1).view(np.uint64) for b in range(BITS)]
     return keys, np.concatenate(planes, axis=1)
 
 
@@ -120,7 +122,7 @@ def _sets(width: int):
 def _may_reach(similarity: float, a: Column, b: Column) -> Column:
     """Whether packed bits leave a pair any chance to reach ``similarity``.
 
-    Unequal minima agree in their low bits once in 2**BITS, so of 128 positions
+    Unequal minima agree in their packed bits once in 2**BITS, so of 128 positions
     a share of s + (1 - s) / 2**BITS is expected to agree.
     """
     chance = 1 / 2**BITS

@@ -8,6 +8,7 @@ import string
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from logtally.llm.decontamination import find_benchmark_passages
@@ -15,7 +16,8 @@ from logtally.llm.fingerprints import (
     PrefixHashes, estimated_likeness, fingerprint, fingerprint_documents, likeness, with_next_start,
 )
 from logtally.llm.line_dedup import drop_shared_lines
-from logtally.llm.near_duplicates import near_duplicates
+from logtally.llm.near_duplicates import _signatures, near_duplicates
+from logtally.llm.texts import seeds
 from tests.llm.corpus import odd_rows
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -57,6 +59,14 @@ def test_near_duplicates(documents, width):
     assert Counter(map(tuple, near_duplicates(documents, width=width).collect())) == expected
 
 
+def test_packed_bits_of_different_shingles_agree_by_chance():
+    values = seeds(200, 99)
+    _, packed = _signatures(values, np.arange(200))
+    bits = np.unpackbits(packed.view(np.uint8), axis=1).reshape(200, 2, 128)
+    equal = (bits[1:] == bits[:-1]).all(axis=1).sum(axis=1)
+    assert 8 < equal.min() and equal.max() < 60  # 32 of 128 are expected
+
+
 def test_near_duplicates_of_nothing(nothing):
     assert near_duplicates(nothing).count() == 0
 
