@@ -153,6 +153,18 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), start, add, lambda seen: seen["n"])
 
 
+def _merged(spans: Column) -> Column:
+    """The longest ranges of words that the spans cover together, in order."""
+
+    def add(done: Column, span: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["stop"], span["stop"]).alias("stop"))
+        joined = F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer))
+        return F.when(span["start"] <= last["stop"], joined).otherwise(F.concat(done, F.array(span)))
+
+    return F.aggregate(F.array_sort(spans), F.slice(spans, 1, 0), add)
+
+
 def find_benchmark_passages(
     documents: DataFrame, benchmark: DataFrame, width: int = 13, share: int = 20, part_bytes: int = PART_BYTES
 ) -> DataFrame:
@@ -171,9 +183,7 @@ def find_benchmark_passages(
 
     Null texts have no words. Items without words find nothing; what an item
     without an id finds is hit but not listed. Rows with a null or repeated
-    ``doc_id`` stay rows of their own, except that with more than one part
-    rows equal in both ``doc_id`` and text are returned once. Other columns
-    are ignored.
+    ``doc_id`` stay rows of their own. Other columns are ignored.
     """
     items = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -190,10 +200,12 @@ def find_benchmark_passages(
 
     found = reduce(DataFrame.union, [scan(part) for part in range(parts)])
     if parts > 1:
+        # Every part returns each row once; equal rows have equal findings.
         found = found.groupBy("doc_id", "text_hash", "n_words").agg(
-            F.flatten(F.collect_list("spans")).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        )
+            _merged(F.flatten(F.collect_set("spans"))).alias("spans"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+            (F.count("*") / parts).cast("int").alias("rows"),
+        ).withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
     found = found.withColumn("n_hit", _covered(F.col("spans")))
     contaminated = (F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words"))
     return found.select("doc_id", "n_words", "n_hit", "spans", "items", contaminated.alias("contaminated"))

@@ -113,7 +113,7 @@ def test_benchmark_passages(spark, documents, part_bytes):
     def words(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
 
-    expected = set()
+    expected = Counter()
     for doc_id, text, *_ in rows:
         own, hit, found = words(text), set(), set()
         for item, other in items:
@@ -124,12 +124,14 @@ def test_benchmark_passages(spark, documents, part_bytes):
                 if tuple(own[i : i + n]) in patterns:
                     hit.update(range(i, i + n))
                     found |= {str(item)} if item is not None else set()
-        expected.add((doc_id, len(own), len(hit), tuple(sorted(found)), bool(hit) and 20 * len(hit) >= len(own)))
-    result = find_benchmark_passages(documents, benchmark, part_bytes=part_bytes).collect()
-    assert {(r.doc_id, r.n_words, r.n_hit, tuple(r["items"]), r.contaminated) for r in result} == expected
-    assert any(x[4] for x in expected)
+        spans = tuple(zip([i for i in sorted(hit) if i - 1 not in hit], [i + 1 for i in sorted(hit) if i + 1 not in hit]))
+        contaminated = bool(hit) and 20 * len(hit) >= len(own)
+        expected[doc_id, len(own), len(hit), spans, tuple(sorted(found)), contaminated] += 2
+    result = find_benchmark_passages(documents.union(documents), benchmark, part_bytes=part_bytes).collect()
+    assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(map(tuple, r.spans)), tuple(r["items"]), r.contaminated)
+                   for r in result) == expected
+    assert any(x[5] for x in expected)
     if part_bytes > 1000:
-        assert len(result) == len(rows)
         assert find_benchmark_passages(documents.limit(0), benchmark).count() == 0
         assert not find_benchmark_passages(documents, benchmark.limit(0)).where("contaminated").count()
 
