@@ -15,6 +15,7 @@ from logtally.llm.language import identify_languages
 from logtally.llm.line_dedup import drop_shared_lines
 from logtally.llm.mixing import mix_sources
 from logtally.llm.near_duplicates import near_duplicates
+from logtally.llm.outliers import judge_quality
 from logtally.llm.personal_data import KINDS, find_personal_data
 from logtally.llm.quality import score_quality
 from logtally.llm.token_counts import count_tokens
@@ -118,3 +119,10 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *[count(k) for k in range(4)],
         F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
     )
+
+
+def quality_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text counts of every document, and whether it passes the fixed and the adaptive quality rules."""
+    return judge_quality(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
+    )
