@@ -28,6 +28,8 @@ from logtally.session import materialize
 
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+#: Parts that the texts of one group are dealt into for joins.
+SALTS = 32
 
 #: The statistics of a text that make up its vector, from counts that :func:`with_statistics` adds.
 #: Each comes with the least standard deviation that is taken for granted. Without it, any
@@ -102,15 +104,15 @@ def judge_quality(
     rows = materialize(with_statistics(documents.select("doc_id", "text", "lang", "source")).drop("text"), "text-counts")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed)
-    sound = rows.where(~F.col("base_failed"))
-    groups = materialize(_groups(sound, min_group), "quality-groups")
-    own = F.struct("lang", "source")
-    vectors = sound.withColumn("own", own).join(groups, "own").select(
-        "group", *[F.expr(value).alias(name) for name, (value, _) in FEATURES.items()]
+    groups = materialize(_groups(rows.where(~F.col("base_failed")), min_group), "quality-groups")
+    salt = F.pmod(F.hash("doc_id", "n_words"), F.lit(SALTS))
+    rows = rows.withColumn("own", F.struct("lang", "source")).withColumn("salt", salt)
+    vectors = rows.where(~F.col("base_failed")).join(_salted(groups), ["own", "salt"]).select(
+        "group", "salt", *[F.expr(value).alias(name) for name, (value, _) in FEATURES.items()]
     )
     vectors = materialize(vectors.where(F.col("group").isNotNull()), "quality-vectors")
     usual = _usual(vectors, core, steps)
-    judged = rows.withColumn("own", own).join(groups, "own", "left").join(usual, "group", "left")
+    judged = rows.join(_salted(groups), ["own", "salt"], "left").join(_salted(usual), ["group", "salt"], "left")
     found = judged.select("*", *[F.expr(value).alias(name) for name, (value, _) in FEATURES.items()]).withColumn(
         "distance", F.when(~F.col("base_failed"), F.sqrt(_squared_distance()))
     )
@@ -120,6 +122,11 @@ def judge_quality(
     )
 
 
+def _salted(groups: DataFrame) -> DataFrame:
+    """A row for every ``salt``, so that a join on it spreads the texts of one group over many tasks."""
+    return groups.select("*", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+
+
 def _groups(rows: DataFrame, least: int) -> DataFrame:
     """``own, group``: which texts those of a language and source are judged with; null if too few."""
     sizes = rows.groupBy("lang", "source").agg(F.count("*").alias("n"))
@@ -164,9 +171,12 @@ def _usual(vectors: DataFrame, core: float, steps: int) -> DataFrame:
           .alias(f"f_{i}_{j}") for i, (name, (_, least)) in enumerate(FEATURES.items()) for j in range(i + 1)],
     ), "quality-estimates")
     for _ in range(steps):
-        placed = vectors.join(usual, "group").select("group", *FEATURES, _squared_distance().alias("squared"))
+        placed = vectors.join(_salted(usual), ["group", "salt"]).select(
+            "group", "salt", *FEATURES, _squared_distance().alias("squared")
+        )
         radius = placed.groupBy("group").agg(F.percentile_approx("squared", core, 10_000).alias("radius"))
-        inside = placed.join(materialize(radius, "quality-radius"), "group").where(F.col("squared") <= F.col("radius"))
+        radius = _salted(materialize(radius, "quality-radius"))
+        inside = placed.join(radius, ["group", "salt"]).where(F.col("squared") <= F.col("radius"))
         names = list(FEATURES)
         moments = inside.groupBy("group").agg(
             *[F.avg(name).alias(f"mean_{name}") for name in names],
