@@ -5,7 +5,7 @@ inside whole-stage code generation on the executors; none is a Python UDF.
 """
 
 from logtally.functions.json import (
-    decode_record,
+    is_json,
     reject_reason,
     strict_record,
 )
@@ -15,9 +15,9 @@ from logtally.functions.tokens import token_count, tokens
 
 __all__ = [
     "archive_time",
-    "decode_record",
     "event_time",
     "format_line",
+    "is_json",
     "reject_reason",
     "strict_record",
     "token_count",

@@ -16,40 +16,42 @@ from logtally.schemas import ARCHIVE_MAX_CHARS, LINE_TIME_FORMAT, RECORD, RECORD
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
-def _in_array(value: Column) -> Column:
-    """The text as first element of an array whose second is 0.
+def _in_object(value: Column, kind: str) -> Column:
+    """The text as the member ``value`` of an object that has ``"end": 0`` after it."""
+    return F.from_json(F.concat(F.lit('{"value":'), value, F.lit(',"end":0}')), f"{kind}end int", JSON_OPTIONS)
 
-    Parsers stop at the end of the first value they find. Inside the array,
-    text after the value breaks the parse or adds elements.
-    """
-    return F.concat(F.lit("["), value, F.lit(",0]"))
 
+def _alone_in_array(value: Column) -> Column:
+    """True when an array that goes on with 0 after the text has just these two elements."""
+    parts = F.from_json(F.concat(F.lit("["), value, F.lit(",0]")), "array<string>", JSON_OPTIONS)
+    return F.coalesce(F.slice(parts, 2, 2) == F.array(F.lit("0")), F.lit(False))
 
-def is_json(value: Column) -> Column:
-    """True when the whole text is exactly one JSON value, white space around it aside."""
-    parts = F.from_json(_in_array(value), "array<string>", JSON_OPTIONS)
-    return F.coalesce((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == "0"), F.lit(False))
 
+def is_json(value: Column) -> Column:
+    """True when the whole text is exactly one JSON value, white space around it aside.
 
-def json_array(value: Column) -> Column:
-    """The variant that :func:`json_value` takes the text's value from."""
-    return F.try_parse_json(_in_array(value))
+    Parsers stop at the end of the first value they find, so text after it must be found in
+    another way: it has to make sense both in an array and in an object. Nothing does but white
+    space. A bracket cannot close the object, a brace cannot close the array, and after a
+    comma the object needs a name, which the array does not allow.
+    """
+    return _alone_in_array(value) & F.coalesce(_in_object(value, "")["end"] == 0, F.lit(False))
 
 
-def json_value(array: Column) -> Column:
-    """The text's one JSON value as a variant; null for other text and for repeated member names."""
-    alone = F.try_variant_get(array, "$[2]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(array, "$[0]", "variant"))
+def lenient_parts(value: Column) -> Column:
+    """What :func:`lenient_field` reads: the text's record, and whether the text is one JSON value."""
+    record = ", ".join(f"{field.name}: string" for field in RECORD)
+    return F.struct(_alone_in_array(value).alias("alone"), _in_object(value, f"value struct<{record}>, ").alias("object"))
 
 
-def decode_record(value: Column) -> Column:
-    """Lenient decode into ``struct<time, logLevel, center, content>``.
+def lenient_field(parts: Column, name: str) -> Column:
+    """The record field ``name`` of a message.
 
     Member names match case-sensitively, a repeated member keeps its last
     value, numbers and objects become their JSON text, and missing members,
-    JSON nulls, malformed text and non-objects give null fields.
+    JSON nulls, malformed text and non-objects give null.
     """
-    return F.when(is_json(value), F.from_json(value, RECORD, JSON_OPTIONS))
+    return F.when(parts["alone"] & (parts["object"]["end"] == 0), parts["object"]["value"][name])
 
 
 def _field(variant: Column, name: str) -> Column:
@@ -64,7 +66,8 @@ def _is_string(field: Column) -> Column:
 def strict_record(variant: Column) -> Column:
     """Strict decode into ``struct<valid, time, logLevel, center, content>``.
 
-    ``variant`` is the message's :func:`json_value`. ``valid`` is true when it
+    ``variant`` is the message's JSON value, null for other text and for repeated member
+    names. ``valid`` is true when it
     is an object whose members ``time``, ``logLevel``, ``center`` and
     ``content`` are all JSON strings. The four fields are set only when valid.
     """
@@ -97,8 +100,7 @@ def reject_reason(value: Column, keys: Column, variant: Column) -> Column:
     ``missing_field``, ``not_string``, ``bad_time``, ``too_long``.
 
     ``keys`` are the member names of the message's object, null when it is
-    not one JSON object, and ``variant`` is its :func:`json_value`, which is
-    null when a name is repeated at any depth. They come from an earlier
+    not one JSON object, and ``variant`` is its JSON value, which is null when a name is repeated at any depth. They come from an earlier
     projection: a CASE expression does not share subexpressions between its
     branches (see :func:`logtally.operators.records.with_reject_reason`).
     """

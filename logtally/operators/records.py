@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from logtally.functions.json import (
     archive_checks,
-    decode_record,
     is_json,
-    json_array,
-    json_value,
+    lenient_field,
+    lenient_parts,
     reject_reason,
     strict_record,
 )
@@ -132,18 +131,33 @@ def encode_records(records: DataFrame, keep: tuple[str, ...] = ("file_id", "line
     return records.select(*[F.col(c) for c in keep], body.alias("value"))
 
 
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with further columns that later steps read and never compute again.
+
+    Spark copies an expression into every filter above it, which repeats expensive ones
+    many times. It does not look behind ``inline``.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("offset",)) -> DataFrame:
     """Lenient decode of ``value`` into the four record fields."""
-    return messages.select(
-        *[F.col(c) for c in keep], decode_record(F.col("value")).alias("_r")
-    ).select(*keep, *[F.col(f"_r.{c}").alias(c) for c in RECORD_FIELDS])
+    names = list(dict.fromkeys([*keep, "value"]))
+    parsed = computed_once(messages.select(*names), _parts=lenient_parts(F.col("value")))
+    return parsed.select(*keep, *[lenient_field(F.col("_parts"), name).alias(name) for name in RECORD_FIELDS])
+
+
+def _with_variant(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``_whole``, true for one JSON value, and ``_variant``, that value; null if a member name is repeated."""
+    whole = computed_once(messages, _whole=is_json(F.col(value)))
+    return computed_once(whole, _variant=F.when(F.col("_whole"), F.try_parse_json(F.col(value))))
 
 
 def validate_messages(messages: DataFrame, keep: tuple[str, ...] = ("offset",)) -> DataFrame:
     """Strict decode: ``valid`` plus the four fields when valid."""
-    parsed = messages.select(*keep, json_array(F.col("value")).alias("_array"))
-    parsed = parsed.select(*keep, json_value(F.col("_array")).alias("_variant"))
-    return parsed.select(*keep, strict_record(F.col("_variant")).alias("_r")).select(*keep, "_r.valid", *[F.col(f"_r.{c}").alias(c) for c in RECORD_FIELDS])
+    parsed = _with_variant(messages.select(*dict.fromkeys([*keep, "value"])))
+    checked = computed_once(parsed, _record=strict_record(F.col("_variant")))
+    return checked.select(*keep, "_record.valid", *[F.col(f"_record.{name}").alias(name) for name in RECORD_FIELDS])
 
 
 def with_event_time(records: DataFrame, time: str = "time") -> DataFrame:
@@ -211,19 +225,10 @@ def format_archive_lines(archive: DataFrame) -> DataFrame:
 
 
 def with_reject_reason(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``_keys`` and ``_variant`` and the archive ``reason``.
-
-    The parses sit in their own projections so the checks and the field
-    lookups reuse them instead of parsing again in every CASE branch.
-    """
-    parsed = messages.select(
-        "*",
-        F.when(is_json(F.col(value)), F.json_object_keys(F.col(value))).alias("_keys"),
-        json_array(F.col(value)).alias("_array"),
-    ).withColumn("_variant", json_value(F.col("_array"))).drop("_array")
-    return parsed.withColumn(
-        "reason", reject_reason(F.col(value), F.col("_keys"), F.col("_variant"))
-    )
+    """Add ``_variant``, the message's JSON value, and ``reason``, its first failed archive check."""
+    parsed = _with_variant(messages, value)
+    keyed = computed_once(parsed, _keys=F.when(F.col("_whole"), F.json_object_keys(F.col(value))))
+    return computed_once(keyed, reason=reject_reason(F.col(value), F.col("_keys"), F.col("_variant")))
 
 
 def check_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

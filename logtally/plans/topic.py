@@ -40,7 +40,8 @@ def message_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Messages the archive rejects, counted by first failed check."""
     msgs = tables(spark, folder).log_messages
     reasons = with_reject_reason(msgs.select("value")).select("reason")
-    return reasons.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
+    counts = reasons.groupBy("reason").agg(F.count("reason").alias("messages"))
+    return counts.where(F.col("messages") > 0)
 
 
 def archive_log_records(spark: SparkSession, folder: str) -> DataFrame:

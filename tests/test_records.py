@@ -120,10 +120,11 @@ def test_text_that_is_not_one_object_is_refused(spark):
     good = '{"time":"2024-01-01 00:00:00.000","logLevel":"INFO","center":"T","content":"x"}'
     # Made-up near misses; the first two are good.
     texts = [good, f" {good}\n", good + good, good + "}", good + " x", good + ",1", good.replace('"x"', "NaN"),
-             good.replace('"', "'"), good.replace("x", "a\tb"), good[:-1] + ',"more":{"a":}}', "[" + good + "]"]
+             good.replace('"', "'"), good.replace("x", "a\tb"), good[:-1] + ',"more":{"a":}}', "[" + good + "]",
+             good + "]", good + "],[1", good + ",0]", good + ",0],[", good + ',"end":0}', good + ',"end":0}]']
     df = spark.createDataFrame(list(enumerate(texts)), "offset long, value string")
-    assert [r.center for r in decode_messages(df).orderBy("offset").collect()] == ["T", "T"] + [None] * 9
-    assert [r.valid for r in validate_messages(df).orderBy("offset").collect()] == [True, True] + [False] * 9
+    assert [r.center for r in decode_messages(df).orderBy("offset").collect()] == ["T", "T"] + [None] * 15
+    assert [r.valid for r in validate_messages(df).orderBy("offset").collect()] == [True, True] + [False] * 15
 
 
 def test_reject_reasons_in_order(spark):
@@ -138,6 +139,9 @@ def test_reject_reasons_in_order(spark):
         full + "}": "not_json",
         full + "]": "not_json",
         full + ",1": "not_json",
+        full + "],[1": "not_json",
+        full + ",0]": "not_json",
+        full + ",0],[": "not_json",
         full.replace('"', "'"): "not_json",
         full.replace('"x"', '"a\tb"'): "not_json",
         full.replace('"x"', "NaN"): "not_json",
@@ -216,3 +220,14 @@ def test_format_lines_pad_but_never_cut(spark):
         format_archive_lines(archive).withColumn("file_id", F.lit(1)).withColumn("line_no", F.lit(1))
     ).where(F.col("logLevel") == "ERROR").first()
     assert (back.time, back.logLevel, back.center, back.content) == ("2024-01-01 00:00:07.179", "ERROR", "Beijing", "c1")
+
+
+def test_messages_are_parsed_once(spark, sf0001):
+    """Filters on decoded columns must not repeat the parsing."""
+    from logtally.plans import topic
+
+    checked = check_messages(spark.read.parquet(f"{sf0001}/log_messages.parquet"))
+    for df in (topic.message_reject_reasons(spark, sf0001), topic.topic_window_counts(spark, sf0001),
+               checked.where("reason IS NULL AND log_level = 'INFO'")):
+        plan = df._jdf.queryExecution().optimizedPlan().toString().lower()
+        assert plan.count("from_json(") <= 2 and plan.count("parsejson(") <= 1, plan
