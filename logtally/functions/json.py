@@ -85,12 +85,16 @@ def strict_record(variant: Column) -> Column:
     )
 
 
-def archive_checks(time: Column, level: Column, center: Column) -> Column:
-    """True when a decoded record can be archived: exact time text, short names."""
-    shape_ok = time.rlike(ARCHIVE_TIME_SHAPE)
-    parses = F.try_to_timestamp(time, F.lit(LINE_TIME_FORMAT)).isNotNull()
+def record_fault(time: Column, level: Column, center: Column) -> Column:
+    """The first archive check that a decoded record fails: ``bad_time``, ``too_long`` or null.
+
+    The time text must have the archive's exact form, the names at most 50 code points.
+    """
+    valid = time.rlike(ARCHIVE_TIME_SHAPE) & F.try_to_timestamp(time, F.lit(LINE_TIME_FORMAT)).isNotNull()
     short = (F.length(level) <= ARCHIVE_MAX_CHARS) & (F.length(center) <= ARCHIVE_MAX_CHARS)
-    return F.coalesce(shape_ok & parses & short, F.lit(False))
+    return F.when(~F.coalesce(valid, F.lit(False)), F.lit("bad_time")).when(
+        ~F.coalesce(short, F.lit(False)), F.lit("too_long")
+    )
 
 
 def reject_reason(value: Column, keys: Column, variant: Column) -> Column:
@@ -110,19 +114,12 @@ def reject_reason(value: Column, keys: Column, variant: Column) -> Column:
     strings = F.lit(True)
     for name in RECORD_FIELDS:
         strings = strings & _is_string(_field(variant, name))
-    time = F.try_variant_get(variant, "$.time", "string")
-    level = F.try_variant_get(variant, "$.logLevel", "string")
-    center = F.try_variant_get(variant, "$.center", "string")
-    time_ok = time.rlike(ARCHIVE_TIME_SHAPE) & F.try_to_timestamp(
-        time, F.lit(LINE_TIME_FORMAT)
-    ).isNotNull()
-    short = (F.length(level) <= ARCHIVE_MAX_CHARS) & (F.length(center) <= ARCHIVE_MAX_CHARS)
+    texts = [F.try_variant_get(variant, f"$.{name}", "string") for name in ("time", "logLevel", "center")]
     return (
         F.when(value.isNull(), F.lit("null"))
         .when(keys.isNull(), F.lit("not_json"))
         .when(variant.isNull(), F.lit("duplicate_key"))
         .when(~present, F.lit("missing_field"))
         .when(~F.coalesce(strings, F.lit(False)), F.lit("not_string"))
-        .when(~F.coalesce(time_ok, F.lit(False)), F.lit("bad_time"))
-        .when(~F.coalesce(short, F.lit(False)), F.lit("too_long"))
+        .otherwise(record_fault(*texts))
     )

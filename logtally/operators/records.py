@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.json import (
-    archive_checks,
     is_json,
     lenient_field,
     lenient_parts,
+    record_fault,
     reject_reason,
     strict_record,
 )
@@ -177,7 +177,7 @@ def archive_columns(records: DataFrame) -> list[Column]:
 
 def archive_ok(records: DataFrame) -> Column:
     """True when a record passes the archive's time and length checks."""
-    return archive_checks(F.col("time"), F.col("logLevel"), F.col("center"))
+    return record_fault(F.col("time"), F.col("logLevel"), F.col("center")).isNull()
 
 
 def to_archive_rows(

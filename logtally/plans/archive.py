@@ -44,12 +44,16 @@ def archive_day_range_scan(
     """Archive rows of the days ``first`` to ``last``, both included.
 
     The archive is written partitioned by day; the filter on ``day`` lets the
-    scan open only the partitions of the range.
+    scan open only the partitions of the range. A scan of any other file fails the query.
     """
     target = fresh_dir(spark, "archive_by_day")
     append_parquet(tables(spark, folder).log_archive, target)
     in_range = F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
-    return read_parquet(spark, target).where(in_range).select("day", *ARCHIVE_COLUMNS)
+    file = F.col("_metadata.file_path")
+    rows = read_parquet(spark, target).where(in_range).select("day", *ARCHIVE_COLUMNS, file.alias("file"))
+    scanned = F.regexp_extract("file", "/day=([^/]+)/", 1).try_cast("date")
+    outside = F.raise_error(F.concat(F.lit("a file outside the days was scanned: "), "file")).cast("date")
+    return rows.select(F.when(scanned.between(first, last), F.col("day")).otherwise(outside).alias("day"), *ARCHIVE_COLUMNS)
 
 
 def format_log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,8 +121,8 @@ def search_archive(
 ) -> DataFrame:
     """Archive rows in ``[start, end)`` whose content contains ``term``, ignoring case.
 
-    The time bounds are plain column predicates, so on a day-partitioned
-    archive they prune partitions and row groups.
+    The time bounds are plain column predicates, which skip row groups. Partitions by day are
+    skipped only by a filter on ``day``.
     """
     archive = tables(spark, folder).log_archive
     cond = F.col("log_time_stamp").isNotNull()

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.functions.json import record_fault
 from logtally.functions.times import event_time, window_end, window_start
 from logtally.operators.records import (
+    archive_columns,
+    computed_once,
     encode_records,
     is_published,
     parse_lines,
@@ -21,7 +24,8 @@ from logtally.plans.inputs import file_lines, file_records, published, tables
 from logtally.plans.reference_sql import PUBLISHED_LINES_CTE, with_ctes
 from logtally.schemas import WINDOW_SECONDS
 from logtally.session import fresh_dir, materialize
-from logtally.sources.sinks import write_rejects, write_table
+from logtally.sources.archive import append_parquet
+from logtally.sources.sinks import write_rejects
 from logtally.sources.tables import stream_table
 from logtally.sources.topics import write_folder_topic
 from logtally.streaming import jobs
@@ -83,20 +87,22 @@ def archive_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_archive_from_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the archive straight from the files; rejected lines go to a side table."""
-    t = tables(spark, folder)
-    lines = file_lines(t)
-    rows = to_archive_rows(parse_lines(lines))
-    target = fresh_dir(spark, "archive")
-    write_table(rows.where("ok").drop("ok"), target)
-    record_rejects = rows.where(~F.col("ok")).select(
-        "file_id", "line_no", F.lit("bad_time_or_too_long").alias("reason")
-    )
-    token_rejects = parse_rejects(lines).select(
-        "file_id", "line_no", F.lit("too_few_tokens").alias("reason")
-    )
-    write_rejects(record_rejects.unionByName(token_rejects), fresh_dir(spark, "archive_rejects"))
-    return spark.read.parquet(target)
+    """Load the archive straight from the files; rejected lines go to a side table.
+
+    Rows are appended to the archive by day, with the file and line they come from. A reject
+    keeps its line and the first check it failed: ``too_few_tokens``, ``bad_time`` or ``too_long``.
+    Each line is split once.
+    """
+    lines = file_lines(tables(spark, folder))
+    tagged = parse_lines(lines, on_error="tag")
+    reason = F.coalesce("error", record_fault(F.col("time"), F.col("logLevel"), F.col("center")))
+    checked = computed_once(tagged.drop("error"), reason=reason)
+    root = fresh_dir(spark, "archive")
+    rejects = checked.where(F.col("reason").isNotNull()).select("file_id", "line_no", F.col("raw").alias("value"), "reason")
+    write_rejects(rejects, f"{root}/rejects")
+    rows = checked.where(F.col("reason").isNull()).select("file_id", "line_no", *archive_columns(checked))
+    append_parquet(rows, f"{root}/rows", keep=("file_id", "line_no"))
+    return spark.read.parquet(f"{root}/rows").drop("day")
 
 
 def backfill_window_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,6 +116,7 @@ def file_audit(spark: SparkSession, folder: str) -> DataFrame:
     One aggregation over the tokenized lines gives every count but the
     repeats; those compare each line with line ``line_no - 1`` through the
     block-wise previous-row lookup, so a huge file is spread over many tasks.
+    Lines are compared by a 64-bit hash, so no text is shuffled.
     """
     t = tables(spark, folder)
     lines = file_lines(t)
@@ -124,8 +131,9 @@ def file_audit(spark: SparkSession, folder: str) -> DataFrame:
         F.min("entry_time").alias("min_time"),
         F.max("entry_time").alias("max_time"),
     )
-    paired = previous_row(lines.select("file_id", "line_no", "value"), ["file_id"], "line_no", ["value"])
-    repeats = paired.where(F.col("value") == F.col("prev_value")).groupBy("file_id").agg(
+    hashed = lines.select("file_id", "line_no", F.xxhash64("value").alias("hash"))
+    paired = previous_row(hashed, ["file_id"], "line_no", ["hash"])
+    repeats = paired.where(F.col("hash") == F.col("prev_hash")).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("repeats")
     )
     files = published(t).select("file_id", "path")

@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.times import window_end, window_start
-from logtally.operators.totals import decode_totals
 from logtally.plans.inputs import tables, topic_events
 from logtally.schemas import WINDOW_SECONDS
 from logtally.plans.reference_sql import DECODED_MESSAGES_CTE, with_ctes
-from logtally.session import fresh_dir, use_utc
+from logtally.session import fresh_dir, materialize, use_utc
 from logtally.sources.tables import stream_table
-from logtally.streaming.minute_totals import fold_minute_changelog, read_minute_changelog, start_minute_totals
+from logtally.streaming.batched_totals import by_minute, read_accounts, read_totals, start_batched_totals
 from logtally.streaming.replay import counted, sum_counted, topic_groups, topic_marks
 
 
@@ -35,12 +34,38 @@ def _run_totals(spark: SparkSession, folder: str, errors_only: bool = False) ->
     """Publish the changed counts of every batch under a checkpoint, then fold what was published."""
     use_utc(spark)
     root = fresh_dir(spark, "error_totals" if errors_only else "window_totals")
-    start_minute_totals(
-        stream_table(spark, folder, "log_messages"), f"{root}/state", f"{root}/changelog", f"{root}/checkpoint",
-        errors_only=errors_only,
-    ).awaitTermination()
-    changes = decode_totals(read_minute_changelog(spark, f"{root}/changelog"), keep=("batch_id", "minute"))
-    return fold_minute_changelog(changes).select("start", "end", "center", "log_count")
+    messages = by_minute(stream_table(spark, folder, "log_messages"))
+    start_batched_totals(messages, root, errors_only=errors_only).awaitTermination()
+    return read_totals(spark, root)
+
+
+def guarded_window_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the totals so that no clock that runs ahead closes windows for everyone else.
+
+    Per window and center: counted and late messages, and those whose event time is after their
+    arrival. The latter are counted, but leave the watermark alone.
+    """
+    use_utc(spark)
+    root = fresh_dir(spark, "guarded_totals")
+    messages = by_minute(stream_table(spark, folder, "log_messages"))
+    start_batched_totals(messages, root, guarded=True, keep_late=True).awaitTermination()
+    accounts = read_accounts(spark, root).where(F.col("late").isNotNull())
+    return accounts.groupBy("start", "end", "center").agg(
+        F.sum(F.when(F.col("late"), 0).otherwise(F.col("n"))).alias("log_count"),
+        F.sum(F.when(F.col("late"), F.col("n")).otherwise(0)).alias("late"),
+        F.sum("ahead").alias("ahead"),
+    )
+
+
+def stream_single_run_late_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that one uninterrupted run drops, where each batch is judged by the watermark before the last.
+
+    Spark's own watermark works like this: late rows are filtered by the previous batch's watermark.
+    """
+    events = topic_events(tables(spark, folder))
+    in_order = Window.orderBy("batch")  # one row a minute
+    marks = materialize(topic_marks(events)).select("batch", F.lag("watermark").over(in_order).alias("watermark"))
+    return _dropped(events, marks)
 
 
 def stream_changelog(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +87,11 @@ def stream_changelog(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
     """Messages with a valid time that the stream drops: their window had closed."""
     events = topic_events(tables(spark, folder))
-    marks = topic_marks(events)
+    return _dropped(events, topic_marks(events))
+
+
+def _dropped(events: DataFrame, marks: DataFrame) -> DataFrame:
+    """Events whose window had closed by the watermark of their batch."""
     timed = events.where(F.col("entry_time").isNotNull()).select(
         "*",
         window_start(F.col("entry_time"), WINDOW_SECONDS).alias("_start"),
@@ -75,19 +104,21 @@ def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watermark_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """Per micro-batch: watermark in force, messages, counted and dropped."""
+    """Per micro-batch: watermark in force, messages, counted and dropped.
+
+    One pass counts the messages of each minute and window, those without a time too.
+    """
     events = topic_events(tables(spark, folder))
-    marks = topic_marks(events)
-    # window() would drop rows without a time; they still count as messages.
-    w_end = window_end(F.col("entry_time"), WINDOW_SECONDS)
-    joined = events.join(marks, "batch", "left")
-    has_time = F.col("entry_time").isNotNull()
-    keep = counted(w_end, F.col("watermark"))
+    end = window_end(F.col("entry_time"), WINDOW_SECONDS)
+    groups = materialize(events.groupBy("batch", end.alias("end")).agg(
+        F.count("*").alias("n"), F.max("entry_time").alias("entry_time")
+    ))
+    joined = groups.join(topic_marks(groups), "batch", "left")
+    has_time, keep = F.col("end").isNotNull(), counted(F.col("end"), F.col("watermark"))
     return joined.groupBy("batch").agg(
-        F.first("watermark").alias("watermark"),
-        F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(has_time & keep, F.lit(1))).alias("counted"),
-        F.count(F.when(has_time & ~keep, F.lit(1))).alias("dropped"),
+        F.first("watermark").alias("watermark"), F.sum("n").alias("messages"),
+        F.sum(F.when(has_time & keep, F.col("n")).otherwise(0)).alias("counted"),
+        F.sum(F.when(has_time & ~keep, F.col("n")).otherwise(0)).alias("dropped"),
     )
 
 
@@ -155,3 +186,32 @@ CHANGELOG_VS_RECOUNT_SQL = _MARKED + """SELECT * FROM (
          count(*) AS batch_count, count(*) FILTER (WHERE kept) AS streamed_count,
          count(*) - count(*) FILTER (WHERE kept) AS lost
   FROM marked WHERE entry_time IS NOT NULL GROUP BY ALL) WHERE lost <> 0"""
+
+GUARDED_WINDOW_TOTALS_SQL = with_ctes(
+    DECODED_MESSAGES_CTE,
+    body=""", ev AS (
+  SELECT *, time_bucket(INTERVAL 1 MINUTE, published_at) AS batch, time_bucket(INTERVAL 10 MINUTES, entry_time) AS w_start,
+         entry_time > CAST(published_at AS TIMESTAMP) AS is_ahead FROM events),
+marks AS (
+  SELECT batch, max(max(entry_time) FILTER (WHERE NOT is_ahead))
+                OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 1 SECOND AS watermark
+  FROM ev GROUP BY batch),
+judged AS (SELECT ev.*, coalesce(w_start + INTERVAL 10 MINUTES <= watermark, false) AS is_late
+           FROM ev JOIN marks USING (batch) WHERE entry_time IS NOT NULL)
+SELECT w_start AS "start", w_start + INTERVAL 10 MINUTES AS "end", center, count(*) FILTER (WHERE NOT is_late) AS log_count,
+       count(*) FILTER (WHERE is_late) AS late, count(*) FILTER (WHERE is_ahead) AS ahead
+FROM judged GROUP BY ALL""",
+)
+
+STREAM_SINGLE_RUN_LATE_DATA_SQL = with_ctes(
+    DECODED_MESSAGES_CTE,
+    body=""", ev AS (
+  SELECT *, time_bucket(INTERVAL 1 MINUTE, published_at) AS batch,
+         time_bucket(INTERVAL 10 MINUTES, entry_time) AS w_start FROM events),
+marks AS (
+  SELECT batch, max(max(entry_time)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
+                - INTERVAL 1 SECOND AS watermark
+  FROM ev GROUP BY batch)
+SELECT "offset", entry_time, center, w_start AS "start", watermark
+FROM ev JOIN marks USING (batch) WHERE w_start + INTERVAL 10 MINUTES <= watermark""",
+)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.text import words
+from logtally.functions.times import window_start
 from logtally.operators.duplicates import repeated_groups
 from logtally.operators.records import (
     decode_messages,
@@ -15,8 +16,8 @@ from logtally.operators.records import (
 from logtally.operators.totals import encode_totals, error_counts, window_counts
 from logtally.plans.inputs import tables, topic_events
 from logtally.plans.reference_sql import DECODED_MESSAGES_CTE, with_ctes
-from logtally.schemas import ARCHIVE_COLUMNS
-from logtally.session import fresh_dir, use_utc
+from logtally.schemas import ARCHIVE_COLUMNS, WINDOW_SECONDS
+from logtally.session import fresh_dir, materialize, use_utc
 from logtally.sources.tables import stream_table
 from logtally.streaming import jobs
 
@@ -130,6 +131,43 @@ def ingest_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def lag_summaries(events: DataFrame, size: int = 800) -> DataFrame:
+    """One summary of the publish delays of each window and center: ``start, center, messages, lags``.
+
+    ``lags`` is a KLL sketch. Sketches of ``size`` items add up to one whose quantiles are within
+    half a percent in rank, so summaries of late messages, hours and days need no messages again.
+    """
+    lag = F.floor((F.unix_micros("published_at") - F.unix_micros("entry_time")) / 1000)
+    timed = events.where(F.col("entry_time").isNotNull() & F.col("center").isNotNull())
+    return timed.groupBy(window_start(F.col("entry_time"), WINDOW_SECONDS).alias("start"), "center").agg(
+        F.count("*").alias("messages"), F.kll_sketch_agg_bigint(lag, size).alias("lags")
+    )
+
+
+def merge_lag_summaries(summaries: DataFrame) -> DataFrame:
+    """Delay quantiles of every window, hour and day, from stored summaries alone.
+
+    A window may have several summaries, such as one from each run that found messages of it.
+    """
+    periods = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("period"), start.alias("since"))
+        for name, start in (("window", F.col("start")), ("hour", F.date_trunc("hour", "start")), ("day", F.date_trunc("day", "start")))
+    ]))
+    merged = summaries.select("center", "messages", "lags", periods.alias("p")).groupBy(
+        "p.period", F.col("p.since").alias("start"), "center"
+    ).agg(F.sum("messages").alias("messages"), F.kll_merge_agg_bigint("lags").alias("lags"))
+    return merged.select("period", "start", "center", "messages", *[
+        F.kll_sketch_get_quantile_bigint("lags", F.lit(share)).alias(name)
+        for name, share in (("p50", 0.5), ("p95", 0.95), ("p99", 0.99))
+    ])
+
+
+def lag_sketch_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a small summary of publish delay per window and center; quantiles of windows, hours and days."""
+    summaries = lag_summaries(topic_events(tables(spark, folder)))
+    return merge_lag_summaries(materialize(summaries, "lag-summaries"))
+
+
 def approx_top_centers(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
     """Centers holding at least ``share`` of messages with a center.
 

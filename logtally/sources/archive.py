@@ -11,6 +11,8 @@ log_center, log_content``):
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +29,14 @@ def with_day(archive: DataFrame) -> DataFrame:
     return archive.withColumn("day", F.to_date("log_time_stamp"))
 
 
-def append_parquet(archive: DataFrame, path: str) -> None:
-    """Append archive rows to a Parquet table partitioned by ``day``.
+def append_parquet(archive: DataFrame, path: str, keep: Sequence[str] = ()) -> None:
+    """Append archive rows, and their columns ``keep``, to a Parquet table partitioned by ``day``.
 
     Rows are gathered by day first, a large day in several tasks, so that a day
     gets a few files of good size and not one from every task.
     """
-    with_day(archive.select(*ARCHIVE_COLUMNS)).hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
+    rows = with_day(archive.select(*keep, *ARCHIVE_COLUMNS))
+    rows.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

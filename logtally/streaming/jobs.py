@@ -99,7 +99,7 @@ def start_archive(
     ``messages`` may be any streaming DataFrame with a ``value`` column (a
     Kafka topic, say); by default the folder ``topic`` is read with
     ``schema``. ``keep`` names source columns (such as ``offset``) to carry
-    into the archive rows for lineage.
+    into the archive rows and rejects for lineage.
     """
     def source() -> DataFrame:
         if messages is not None:
@@ -113,7 +113,7 @@ def start_archive(
         return check_messages(src, keep=keep)
 
     rows = with_day(checked().where(F.col("reason").isNull()).select(*keep, *ARCHIVE_COLUMNS))
-    bad = checked().where(F.col("reason").isNotNull()).select("offset", "value", "reason")
+    bad = checked().where(F.col("reason").isNotNull()).select("offset", *[c for c in keep if c != "offset"], "value", "reason")
     return {
         "archive": write_folder_topic(rows, archive, f"{checkpoint}/archive", _trigger(trigger), ("day",)),
         "archive_rejects": write_folder_topic(bad, rejects, f"{checkpoint}/rejects", _trigger(trigger)),

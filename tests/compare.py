@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "log_files", "log_lines", "log_messages", "total_updates", "log_archive",
-    "chart_series", "clock_runs", "clock_steps",
+    "chart_series", "clock_runs", "clock_steps", "totals_history", "sent_records", "archive_snapshot",
 )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from logtally.plans import activity, archive, changelog, files, streams, synthetic, topic
+from logtally.plans import activity, archive, changelog, feeds, files, maintenance, streams, synthetic, topic
 from tests.compare import diff, duck, same
 
 CASES = [
@@ -58,6 +58,12 @@ CASES = [
     (activity.center_active_spells, activity.CENTER_ACTIVE_SPELLS_SQL),
     (activity.quiet_windows, activity.QUIET_WINDOWS_SQL),
     (synthetic.burst_clock, synthetic.BURST_CLOCK_SQL),
+    (streams.guarded_window_totals, streams.GUARDED_WINDOW_TOTALS_SQL),
+    (streams.stream_single_run_late_data, streams.STREAM_SINGLE_RUN_LATE_DATA_SQL),
+    (feeds.follow_totals_feed, feeds.FOLLOW_TOTALS_FEED_SQL),
+    (feeds.compacted_changelog, feeds.COMPACTED_CHANGELOG_SQL),
+    (maintenance.expire_archive, maintenance.EXPIRE_ARCHIVE_SQL),
+    (maintenance.indexed_archive_search, maintenance.INDEXED_ARCHIVE_SEARCH_SQL),
 ]
 
 

@@ -175,7 +175,7 @@ def test_minute_totals_match_replay_with_split_minutes(spark, scratch):
     from pyspark.sql import Window
 
     from logtally.sources.topics import read_folder_topic
-    from logtally.streaming import minute_totals
+    from logtally.streaming import batched_totals
     from logtally.streaming.replay import minute_of, topic_groups
 
     # Made-up messages: (broker time, center, event time); minute 00:12 is
@@ -211,17 +211,14 @@ def test_minute_totals_match_replay_with_split_minutes(spark, scratch):
         offset += len(chunk)
         frame.to_parquet(f"{topic}/part-{index}.parquet", index=False)
         source = read_folder_topic(spark, topic, "offset bigint, partition int, published_at timestamp, value string")
-        minute_totals.start_minute_totals(
-            source, f"{scratch}/state", f"{scratch}/changelog", f"{scratch}/ckpt"
-        ).awaitTermination()
+        batched_totals.start_batched_totals(batched_totals.by_minute(source), f"{scratch}/totals").awaitTermination()
 
-    changes = decode_totals(
-        minute_totals.read_minute_changelog(spark, f"{scratch}/changelog"), keep=("batch_id", "minute")
-    )
+    published = spark.read.parquet(f"{scratch}/totals/changelog").select("batch_id", F.col("batch").alias("minute"), "value")
+    changes = decode_totals(published, keep=("batch_id", "minute"))
     per_minute = changes.groupBy("minute", "start", "end", "center").agg(
         F.max_by("log_count", "batch_id").alias("log_count")
     )
-    final = minute_totals.fold_minute_changelog(changes)
+    final = batched_totals.read_totals(spark, f"{scratch}/totals")
 
     msgs = spark.createDataFrame(
         [(i, dt.datetime.fromisoformat(T0 + b), message(c, t)) for i, (b, c, t) in enumerate(rows)],
