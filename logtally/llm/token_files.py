@@ -31,23 +31,43 @@ from pyspark.sql import functions as F
 
 from logtally.llm.texts import slices
 from logtally.llm.tokens import encoder
+from logtally.session import materialize
+
+
+def _columns(bits: int) -> Iterator[tuple[int, int, int]]:
+    """Where each of eight ids that follow each other lies in their ``bits`` bytes: first byte, shift, bytes."""
+    for k in range(8):
+        at, shift = divmod(k * bits, 8)
+        yield at, shift, -(-(shift + bits) // 8)
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """``ids`` with ``bits`` bits each; the last byte is filled up with zeros."""
-    each = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
-    return np.packbits(each[:, :bits], bitorder="little").tobytes()
+    if bits in (8, 16, 32):
+        return ids.astype(f"<u{bits // 8}").tobytes()
+    eights = np.zeros((-(-len(ids) // 8), 8), np.uint64)
+    eights.ravel()[: len(ids)] = ids
+    out = np.zeros((len(eights), bits), np.uint8)
+    for k, (at, shift, n) in enumerate(_columns(bits)):
+        shifted = eights[:, k] << np.uint64(shift)
+        out[:, at : at + n] |= shifted.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :n]
+    return out.tobytes()[: -(-len(ids) * bits // 8)]
 
 
 def unpack(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     """Ids ``start`` to ``stop`` of a packed block, reading only their bytes."""
-    first = start * bits // 8
-    some = np.frombuffer(packed, np.uint8, -(-stop * bits // 8) - first, first)
-    skip = start * bits - first * 8
-    each = np.zeros((stop - start, 32), np.uint8)
-    flat = np.unpackbits(some, bitorder="little")[skip : skip + (stop - start) * bits]
-    each[:, :bits] = flat.reshape(-1, bits)
-    return np.packbits(each, axis=1, bitorder="little").view("<u4").ravel()
+    if bits in (8, 16, 32):
+        return np.frombuffer(packed, f"<u{bits // 8}", stop - start, start * bits // 8).astype("<u4", copy=False)
+    first, last = start // 8, -(-stop // 8)
+    some = np.zeros(max(0, last - first) * bits, np.uint8)
+    found = np.frombuffer(packed, np.uint8)[first * bits : last * bits]
+    some[: len(found)] = found
+    eights = np.zeros((len(some) // bits, 8), "<u8")
+    for k, (at, shift, n) in enumerate(_columns(bits)):
+        word = np.zeros((len(eights), 8), np.uint8)
+        word[:, :n] = some.reshape(-1, bits)[:, at : at + n]
+        eights[:, k] = word.view("<u8").ravel() >> np.uint64(shift) & np.uint64((1 << bits) - 1)
+    return eights.ravel()[start - first * 8 : stop - first * 8].astype("<u4")
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -100,7 +120,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     # One row for each shard: how many ids the shards before it hold.
     shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = shards.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shard_start"))
+    shards = materialize(
+        shards.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shard_start")), "token-shards"
+    )
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -43,7 +43,7 @@ def test_counts(documents, nothing):
     assert count_tokens(nothing, tokenizer_path(NAMES[0])).count() == 0
 
 
-@pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
+@pytest.mark.parametrize("bits", [1, 7, 8, 15, 16, 17, 31, 32])
 def test_packing_round_trip_and_random_access(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1001).astype(np.uint32)
     packed = pack(ids, bits)
