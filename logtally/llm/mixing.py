@@ -55,9 +55,11 @@ def mix_sources(
 
     ``size`` counts the words between white space. Each source plays its
     documents in a shuffled order, up to ``epochs`` times. A document's
-    virtual finish time is the source's words up to its end divided by the
+    virtual time is the source's words up to its middle divided by the
     source's target, so at any moment all sources are equally far. The mix is
-    every document that finishes before the total budget is used up.
+    every document whose time comes before the total budget is used up. Whole
+    documents are taken. One that lies mostly before the cut is in the mix, so
+    a source misses its target by about half a document at most.
     ``copies`` says how often the mix takes the document and ``taken`` is
     that times ``size``.
 
@@ -91,7 +93,8 @@ def mix_sources(
         chunk=(F.shiftright("place", 64 - bits),), partition=("source_rank",),
     )
     finish = [
-        F.when(F.col("target") > 0, (F.col("words_so_far") + F.col("source_size") * epoch) / F.col("target"))
+        F.when(F.col("target") > 0,
+               (F.col("words_so_far") - F.col("size") / 2 + F.col("source_size") * epoch) / F.col("target"))
         for epoch in range(epochs)
     ]
     timed = materialize(timed.withColumn("finish", F.array(*finish)), "finish-times")

@@ -148,7 +148,7 @@ def test_mix(documents, nothing):
         taken[r.source] += r.taken
         assert r.source_size == total[r.source] and abs(r.target - target[r.source]) < 1e-6
         assert r.taken == r.size * r.copies and r.copies in (0, 1, 2)
-    assert all(abs(taken[s] - target[s]) <= largest[s] + max(largest.values()) for s in order)
+    assert all(abs(taken[s] - target[s]) <= largest[s] / 2 + max(largest.values()) for s in order)
     assert sum(taken.values()) <= 1.5 * sum(total.values()) + 1e-6
     assert Counter(map(tuple, mix_sources(documents.repartition(5)).collect())) == Counter(map(tuple, mixed))
     assert mix_sources(nothing).count() == 0
