@@ -170,12 +170,19 @@ def fingerprint(hashes: PrefixHashes) -> str:
 
 
 def estimated_likeness(a: str, b: str) -> float:
-    """Share of the windows of two texts that both have, estimated from their fingerprints alone."""
+    """:func:`likeness` of two texts, estimated from their fingerprints alone.
+
+    The smallest windows of both texts are a random choice of all. The share of
+    these that both texts have, and the lengths of the texts, tell how much they have in common.
+    """
     if a == b:
         return 1.0
-    kept = [{x[i : i + 8] for i in range(0, len(x), 8)} for x in (a.split(".")[2], b.split(".")[2])]
+    (n_a, _, kept_a), (n_b, _, kept_b) = (x.split(".") for x in (a, b))
+    kept = [{x[i : i + 8] for i in range(0, len(x), 8)} for x in (kept_a, kept_b)]
     smallest = sorted(kept[0] | kept[1])[:KEPT]
-    return sum(x in kept[0] and x in kept[1] for x in smallest) / len(smallest)
+    both = sum(x in kept[0] and x in kept[1] for x in smallest) / len(smallest)
+    sizes = int(n_a, 16), int(n_b, 16)
+    return min(1.0, both / (1 + both) * sum(sizes) / max(*sizes, 1))
 
 
 def with_next_start(text: str, following: str) -> str:
@@ -185,24 +192,27 @@ def with_next_start(text: str, following: str) -> str:
 
 
 _RESULT = ("n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-           "near_edited double, near_next double")
+           "near_edited double, near_next double, same_edited double, same_next double")
 
 
 def _compared(text: str, own: PrefixHashes, following: str, next_own: PrefixHashes) -> tuple:
     edited = with_next_start(text, following)
     changed = PrefixHashes(edited)
     digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
-    return len(text), digest, fingerprint(own), fingerprint(changed), likeness(own, changed), likeness(own, next_own)
+    prints = fingerprint(own), fingerprint(changed), fingerprint(next_own)
+    near = estimated_likeness(prints[0], prints[1]), estimated_likeness(prints[0], prints[2])
+    return len(text), digest, *prints[:2], *near, likeness(own, changed), likeness(own, next_own)
 
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
     """Fingerprint every document and measure how edits and strangers change it.
 
     ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited, near_next`` of every row. The edited text ends with the start
-    of the next document in descending order of ``doc_id``; the last document
-    is followed by the first. ``near_edited`` and ``near_next`` are the
-    ``likeness`` of the document to the edited text and to the next document.
+    near_edited, near_next, same_edited, same_next`` of every row. The edited text
+    ends with the start of the next document in descending order of ``doc_id``; the
+    last document is followed by the first. ``near_edited`` and ``near_next`` compare
+    the document's fingerprint with those of the edited text and the next document;
+    ``same_edited`` and ``same_next`` are the exact ``likeness`` of the texts.
 
     Texts are shuffled once into ordered ranges, in which each task sees a
     document and its successor. Only the two texts at each border between
@@ -233,7 +243,7 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
                 last = key, text, own
             yield _batch(rows, schema)
         if last:
-            yield _batch([(last[0], *[None] * 6, part, head, last[1])], schema)
+            yield _batch([(last[0], *[None] * 8, part, head, last[1])], schema)
 
     columns = f"doc_id {field}, {_RESULT}, part int, first_text string, last_text string"
     schema = _arrow_schema(columns)
@@ -256,7 +266,7 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
                     row["last_text"], own, row["following"], PrefixHashes(row["following"]))))
             yield _batch(rows, closed)
 
-    closed = pa.schema(list(schema)[:7])
+    closed = pa.schema(list(schema)[:9])
     inside = found.where(F.col("last_text").isNull()).drop("part", "first_text", "last_text")
     return inside.union(pairs.mapInArrow(close, f"doc_id {field}, {_RESULT}"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import string
@@ -156,9 +157,11 @@ def test_fingerprints(documents, nothing):
         text, following = text or "", following or ""
         edited = with_next_start(text, following)
         own, other, after = PrefixHashes(text), PrefixHashes(edited), PrefixHashes(following)
-        near = likeness(own, other), likeness(own, after)
-        expected[doc_id, len(text), fingerprint(own), fingerprint(other), *near] += 1
-    found = fingerprint_documents(documents).drop("edited_sha256").collect()
+        prints = fingerprint(own), fingerprint(other), fingerprint(after)
+        near = estimated_likeness(prints[0], prints[1]), estimated_likeness(prints[0], prints[2])
+        digest = hashlib.sha256(edited.encode()).hexdigest()
+        expected[doc_id, len(text), digest, *prints[:2], *near, likeness(own, other), likeness(own, after)] += 1
+    found = fingerprint_documents(documents).collect()
     assert Counter(map(tuple, found)) == expected
     assert fingerprint_documents(nothing).count() == 0
 
@@ -189,4 +192,4 @@ def test_likeness_does_not_depend_on_the_place(spark):
     assert estimated_likeness(fingerprint(own), fingerprint(PrefixHashes(changed))) > 0.5
     assert estimated_likeness(fingerprint(own), fingerprint(PrefixHashes(stranger))) < 0.1
     rows = spark.createDataFrame([(1, text), (2, moved)], "doc_id long, text string")
-    assert all(r.near_next > 0.99 for r in fingerprint_documents(rows).collect())
+    assert all(r.near_next > 0.9 and r.same_next > 0.99 for r in fingerprint_documents(rows).collect())
