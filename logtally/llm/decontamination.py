@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.texts import LETTERS_AND_DIGITS, mix, slices, word_hashes
+from logtally.session import materialize
 
 #: Bytes of benchmark text that are searched for, and sent to executors, at once.
-PART_BYTES = 32 << 20
+PART_BYTES = 4 << 20
 _TABLE_BITS = 18
 _LANE = 256
 _PAIRS = 1 << 18
@@ -198,8 +199,11 @@ def find_benchmark_passages(
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         return texts.mapInArrow(_search(build_patterns(own.toArrow(), width)), schema)
 
-    found = reduce(DataFrame.union, [scan(part) for part in range(parts)])
-    if parts > 1:
+    if parts == 1:
+        found = scan(0)
+    else:
+        # One part's search tables are gone from the driver before the next one's are built.
+        found = reduce(DataFrame.union, [materialize(scan(part), "benchmark-part") for part in range(parts)])
         # Every part returns each row once; equal rows have equal findings.
         found = found.groupBy("doc_id", "text_hash", "n_words").agg(
             _merged(F.flatten(F.collect_set("spans"))).alias("spans"),

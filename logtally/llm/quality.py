@@ -179,6 +179,10 @@ def score_quality(documents: DataFrame, labels: DataFrame, learn_from: Column, l
     pools = materialize(texts.mapInArrow(_pool(vectors), f"doc_id {id_type}, pool array<float>"), "document-pools")
 
     known = labels.where(learn_from & F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    # Rows are taken in order of a hash. Most that come too late are left out before any sorting.
+    share = 1.5 * labelled / max(1, known.count())
+    if share < 1:
+        known = known.where(F.xxhash64("doc_id") < int(share * 2**64) - 2**63)
     sample = (
         pools.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(labelled)
         .select("pool", "quality").toArrow()
