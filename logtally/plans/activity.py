@@ -40,14 +40,20 @@ def busiest_windows_top5(spark: SparkSession, folder: str, k: int = 5) -> DataFr
 
 
 def quiet_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Windows with no records for a chart center, between its first and last active one."""
+    """Windows with no records for a chart center, between its first and last active one.
+
+    Days are listed first, then the windows of each day, so that a single time far in the
+    future does not make one huge array.
+    """
     counts = keep_centers(_center_counts(spark, folder), tables(spark, folder).chart_series)
-    span = counts.groupBy("center").agg(F.min("start").alias("lo"), F.max("start").alias("hi"))
-    grid = span.where(F.col("hi") > F.col("lo") + _ten()).select(
-        "center",
-        F.explode(F.sequence(F.col("lo") + _ten(), F.col("hi") - _ten(), _ten())).alias("start"),
+    span = counts.groupBy("center").agg(F.min("start").alias("first"), F.max("start").alias("last"))
+    days = span.select("*", F.explode(F.sequence(F.date_trunc("day", "first"), F.col("last"), F.make_dt_interval(days=F.lit(1)))).alias("day"))
+    last_of_day = F.col("day") + F.make_dt_interval(days=F.lit(1)) - _ten()
+    windows = days.select(
+        "center", "first", "last", F.explode(F.sequence(F.col("day"), last_of_day, _ten())).alias("start")
     )
-    return grid.join(counts.select("center", "start"), ["center", "start"], "left_anti")
+    inside = windows.where((F.col("start") > F.col("first")) & (F.col("start") < F.col("last"))).select("center", "start")
+    return inside.join(counts.select("center", "start"), ["center", "start"], "left_anti")
 
 
 def window_count_deltas(spark: SparkSession, folder: str) -> DataFrame:

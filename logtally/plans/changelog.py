@@ -11,8 +11,8 @@ from logtally.operators.totals import decode_totals, window_counts
 from logtally.plans.inputs import tables
 from logtally.plans.reference_sql import CHANGELOG_CTE, with_ctes
 from logtally.session import fresh_dir
-from logtally.sources.sinks import write_table
 from logtally.schemas import CHART_CENTERS
+from logtally.sources.versions import DayTable
 
 
 def changelog(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,30 +90,39 @@ def retried_batches(spark: SparkSession, folder: str) -> DataFrame:
     return per_batch.where(F.col("messages") > F.col("distinct_values"))
 
 
+def merge_increment(table: DayTable, increment: DataFrame) -> None:
+    """Merge changelog rows (``start, end, center, log_count, offset``) into a keyed table of totals.
+
+    Only the days that the increment touches are read and written again.
+    """
+    increment = increment.withColumn("day", F.to_date("start"))
+    days = [row.day for row in increment.select("day").distinct().collect()]  # a list of dates
+    touched = F.col("day").isin([day for day in days if day])
+    if None in days:
+        touched = touched | F.col("day").isNull()
+    if days:
+        merged = ops.merge_totals(table.read().where(touched), increment)
+        table.replace(merged.withColumn("day", F.to_date("start")), touched)
+
+
 def upsert_latest_totals(spark: SparkSession, folder: str, increments: int = 4) -> DataFrame:
     """Build a keyed totals table by merging the changelog in batch_id increments.
 
     The batch_id range is cut into ``increments`` consecutive slices, merged
-    in ascending order; each merge writes a new version of the table. The
+    in ascending order; each merge makes a new version of the table. The
     last slice is merged a second time to show that a re-run is harmless.
     """
     log = changelog(spark, folder).select(
         "batch_id", "start", "end", "center", "log_count", F.col("seq").alias("offset")
     )
-    lo, hi = log.agg(F.min("batch_id"), F.max("batch_id")).first()
-    root = fresh_dir(spark, "keyed_totals")
-    current = spark.createDataFrame([], "start timestamp, end timestamp, center string, log_count bigint, offset bigint")
-    if lo is None:
-        return current
-    width = (hi - lo) // increments + 1
-    slices = [(lo + i * width, lo + (i + 1) * width) for i in range(increments)]
-    slices.append(slices[-1])
-    for version, (a, b) in enumerate(slices):
-        increment = log.where((F.col("batch_id") >= a) & (F.col("batch_id") < b)).drop("batch_id")
-        path = f"{root}/v{version:05d}"
-        write_table(ops.merge_totals(current, increment), path)
-        current = spark.read.parquet(path)
-    return current
+    table = DayTable(spark, fresh_dir(spark, "keyed_totals"), log.drop("batch_id").schema)
+    first, last = log.agg(F.min("batch_id"), F.max("batch_id")).first()
+    if first is not None:
+        width = (last - first) // increments + 1
+        for step in [*range(increments), increments - 1]:
+            low = first + step * width
+            merge_increment(table, log.where(F.col("batch_id").between(low, low + width - 1)).drop("batch_id"))
+    return table.read().select(*ops.KEY, "log_count", "offset")
 
 
 def reconcile_archive_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ def decode_log_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_log_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Every message with the strict decoder's verdict and fields."""
+    """Every message with the strict decoder's result and fields."""
     return validate_messages(tables(spark, folder).log_messages)
 
 
