@@ -74,5 +74,6 @@ def mix(documents: DataFrame) -> DataFrame:
     )
     same = F.xxhash64(F.coalesce("d.text", F.lit(""))) == F.col("c.text_hash")
     joined = documents.alias("d").join(copies.alias("c"), same & F.col("d.doc_id").eqNullSafe(F.col("c.id")))
-    repeated = joined.select("d.*", F.explode(F.sequence(F.lit(1), F.col("c.copies"))).alias("_copy"))
-    return repeated.drop("_copy")
+    # The columns travel in a struct, so that no name of theirs can clash with the counter's.
+    repeated = joined.select(F.struct("d.*").alias("document"), F.explode(F.sequence(F.lit(1), F.col("c.copies"))))
+    return repeated.select("document.*")

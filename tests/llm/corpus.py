@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCHEMA = ("doc_id long, text string, lang string, source string, "
           # Names that operators use themselves: they must not get in the way.
-          "n_tokens string, size string, component string, copies string")
+          "n_tokens string, size string, component string, copies string, _copy string")
 
 
 def sentence(draw: random.Random, words: int) -> str:
@@ -33,7 +33,7 @@ def odd_rows() -> list[tuple]:
 
 def table(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """``(doc_id, text, lang, source)`` rows as a table with further, clashing columns."""
-    return spark.createDataFrame([(*row, "a", "b", None, "d") for row in rows], SCHEMA)
+    return spark.createDataFrame([(*row, "a", "b", None, "d", "e") for row in rows], SCHEMA)
 
 
 @pytest.fixture(scope="session")
