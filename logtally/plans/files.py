@@ -96,7 +96,7 @@ def backfill_archive_from_files(spark: SparkSession, folder: str) -> DataFrame:
     lines = file_lines(tables(spark, folder))
     tagged = parse_lines(lines, on_error="tag")
     reason = F.coalesce("error", record_fault(F.col("time"), F.col("logLevel"), F.col("center")))
-    checked = computed_once(tagged.drop("error"), reason=reason)
+    checked = computed_once(tagged, reason=reason)
     root = fresh_dir(spark, "archive")
     rejects = checked.where(F.col("reason").isNotNull()).select("file_id", "line_no", F.col("raw").alias("value"), "reason")
     write_rejects(rejects, f"{root}/rejects")

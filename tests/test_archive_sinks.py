@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from logtally.plans import archive as jobs
+from logtally.plans import files
 from logtally.sources import archive
 
 ROWS = [
@@ -67,3 +68,20 @@ def test_text_export_keeps_line_breaks(spark, scratch):
     found = jobs.export_archive_text(spark, path, rows_per_file=2).collect()
     start = "2024-01-01 00:00:01.123   INFO     Tokyo "
     assert sorted(r.value for r in found) == sorted(start + c for c in contents)
+
+
+def test_backfill_splits_lines_into_rows_and_rejects(spark, scratch):
+    at = "2024-01-01 00:00:00.123"
+    lines = [f"{at} INFO Tokyo disk is full", f"{at} INFO Tokyo", "2024-02-30 00:00:00.123 INFO Tokyo x",
+             f"{at} INFO {'x' * 51} y", f"{at} INFO Tokyo disk is full"]
+    listing = [(1, "logs/a.txt"), (2, "logs/inner/b.txt")]
+    spark.createDataFrame(listing, "file_id long, path string").write.parquet(f"{scratch}/log_files.parquet")
+    spark.createDataFrame([(f, n, v) for f, _ in listing for n, v in enumerate(lines, 1)],
+                          "file_id long, line_no int, value string").write.parquet(f"{scratch}/log_lines.parquet")
+    rows = files.backfill_archive_from_files(spark, scratch)
+    time = dt.datetime(2024, 1, 1, 0, 0, 0, 123000)
+    assert rows.columns == ["file_id", "line_no", "log_time_stamp", "log_level", "log_center", "log_content"]
+    assert sorted(map(tuple, rows.collect())) == [(1, n, time, "INFO", "Tokyo", "disk") for n in (1, 5)]
+    rejects = spark.read.parquet(rows.inputFiles()[0].rsplit("/rows/", 1)[0] + "/rejects")
+    assert sorted((r.file_id, r.line_no, r.value, r.reason) for r in rejects.collect()) == [
+        (1, 2, lines[1], "too_few_tokens"), (1, 3, lines[2], "bad_time"), (1, 4, lines[3], "too_long")]
