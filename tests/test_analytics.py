@@ -199,6 +199,21 @@ def test_template_mining_masks_and_merges(spark):
     assert got == {"disk <*> is full": 2, "user <*> logged in": 3}
 
 
+def test_long_templates_are_compared_in_little_room(spark):
+    # Made-up message contents of 600 words that differ in their first, last or a middle word.
+    words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600)]
+    texts = [" ".join([*words[:at], word, *words[at + 1:], end]) for at, end in ((0, "x"), (300, "y"), (599, "z"))
+             for word in ("red", "green", "blue")]
+    clusters = templates.with_halves(templates.initial_clusters(spark.createDataFrame([(t,) for t in texts], "content string")))
+    places = templates.merging_places(clusters, 3)
+    assert sorted(r.i for r in places.collect()) == [0] * 3 + [300] * 3 + [599] * 3
+    # No step carries a whole template for each of its words.
+    exploded = places._jdf.queryExecution().optimizedPlan().toString().split("Generate posexplode")[0]
+    assert "template#" not in exploded
+    got = {r.template: r.messages for r in templates.mine_templates(spark.createDataFrame([(t,) for t in texts], "content string")).collect()}
+    assert got == {" ".join([*words[:at], "<*>", *words[at + 1:], end]): 3 for at, end in ((0, "x"), (300, "y"), (599, "z"))}
+
+
 def test_update_stats_and_retries(spark, sf001):
     stats = changelog.changelog_update_stats(spark, sf001).collect()
     total = tables(spark, sf001).total_updates.count()
