@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logtally.plans import feeds, topic
 from logtally.sources.topics import read_folder_topic
 from logtally.streaming.feed import start_feed
-from logtally.streaming.resends import start_without_resends
+from logtally.streaming.resends import GROUPS, start_without_resends
 from logtally.streaming.silence import read_silences, start_silence_alerts
 
 T0 = datetime(2025, 3, 3)
@@ -74,6 +74,20 @@ def test_remembered_lines_are_forgotten(spark, scratch):
     assert max(sizes) <= 20 and spark.read.parquet(f"{scratch}/out").count() == 50
 
 
+def test_lines_share_groups_and_are_forgotten_there(spark, scratch):
+    """Three parts of 9,000 new lines, two hours apart, and lines without a file or number among them."""
+    schema = "offset long, published_at timestamp, file_id long, line_no int, value string"
+    lines = [(None, 5), (None, None), (2**62 + 1, None), *((2**62 + i // 100, i % 100) for i in range(8997))]
+    rows = [(9000 * part + i, T0 + timedelta(hours=2 * part), *line, "x") for part in range(3) for i, line in enumerate(lines)]
+    again = [(30_000 + i, T0 + timedelta(hours=4, minutes=59), *line, "x") for i, line in enumerate(lines)]
+    feed_in(spark, rows + again, schema, f"{scratch}/topic", [9000, 18_000, 27_000],
+            lambda topic: start_without_resends(topic, f"{scratch}/out", f"{scratch}/checkpoint"))
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/out").collect())) == [(r[0], *r[2:]) for r in rows]
+    kept = spark.read.format("statestore").load(f"{scratch}/checkpoint").select("value.groupState.*")
+    assert kept.count() <= GROUPS
+    assert kept.agg(F.sum(F.size("passed"))).first()[0] == len(lines)
+
+
 def silences(rows: list[tuple]) -> list[tuple]:
     quiet, by_center, out = timedelta(minutes=10), {}, []
     for at, value in rows:
