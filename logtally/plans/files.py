@@ -257,6 +257,15 @@ LINE_PARSE_REJECTS_SQL = with_ctes(
     body="SELECT file_id, line_no, value AS raw, CAST(len(tok) AS INTEGER) AS token_count FROM lines WHERE len(tok) < 5",
 )
 
+BACKFILL_ARCHIVE_FROM_FILES_SQL = with_ctes(
+    PUBLISHED_LINES_CTE,
+    body=r"""SELECT file_id, line_no, entry_time AS log_time_stamp, "logLevel" AS log_level, center AS log_center,
+       content AS log_content
+FROM records
+WHERE entry_time IS NOT NULL AND regexp_full_match("time", '.*\.\d{3}')
+      AND length("logLevel") <= 50 AND length(center) <= 50""",
+)
+
 BACKFILL_WINDOW_TOTALS_SQL = with_ctes(
     PUBLISHED_LINES_CTE,
     body="""SELECT time_bucket(INTERVAL 10 MINUTES, entry_time) AS "start",

@@ -21,6 +21,7 @@ CASES = [
     (files.read_log_lines, files.READ_LOG_LINES_SQL),
     (files.parse_log_lines, files.PARSE_LOG_LINES_SQL),
     (files.quarantine_line_rejects, files.LINE_PARSE_REJECTS_SQL),
+    (files.backfill_archive_from_files, files.BACKFILL_ARCHIVE_FROM_FILES_SQL),
     (files.backfill_window_totals, files.BACKFILL_WINDOW_TOTALS_SQL),
     (files.truncated_content_lines, files.TRUNCATED_CONTENT_LINES_SQL),
     (files.host_file_stats, files.HOST_FILE_STATS_SQL),
