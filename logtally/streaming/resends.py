@@ -51,7 +51,8 @@ def first_copies(messages: DataFrame) -> DataFrame:
     last line it passed on, so the state does not grow with the stream. Messages must come in order
     of ``published_at`` from batch to batch.
     """
-    timed = messages.withWatermark("published_at", "0 seconds").select(
+    # Spark drops what is not newer than the watermark, and a batch may begin at the time the last one ended.
+    timed = messages.withWatermark("published_at", "1 millisecond").select(
         "offset", "published_at", "value", F.unix_micros("published_at").alias("sent"),
         # As text, since pandas turns whole numbers beside a null into inexact ones.
         F.col("file_id").cast("string"), F.col("line_no").cast("string"),

@@ -74,6 +74,14 @@ def test_remembered_lines_are_forgotten(spark, scratch):
     assert max(sizes) <= 20 and spark.read.parquet(f"{scratch}/out").count() == 50
 
 
+def test_lines_sent_at_the_time_of_a_stop_are_passed_on(spark, scratch):
+    schema = "offset long, published_at timestamp, file_id long, line_no int, value string"
+    rows = [(i, T0 + timedelta(minutes=m), 1, i, "x") for i, m in enumerate([0, 5, 5, 6])]
+    feed_in(spark, rows, schema, f"{scratch}/topic", [2],
+            lambda topic: start_without_resends(topic, f"{scratch}/out", f"{scratch}/checkpoint"))
+    assert sorted(r.offset for r in spark.read.parquet(f"{scratch}/out").collect()) == [0, 1, 2, 3]
+
+
 def test_lines_share_groups_and_are_forgotten_there(spark, scratch):
     """Three parts of 9,000 new lines, two hours apart, and lines without a file or number among them."""
     schema = "offset long, published_at timestamp, file_id long, line_no int, value string"
