@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.texts import slices
-from logtally.llm.tokens import encoder
+from logtally.llm.tokens import ENCODED_BYTES, encoder
 
 
 def count_tokens(documents: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame:
@@ -28,7 +28,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, limit: int = 512) -> Data
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=ENCODED_BYTES):
                 texts = part.column("text")
                 n_bytes = pc.binary_length(texts).cast(pa.int64())
                 n_tokens = pa.array(encoder(tokenizer).count(texts), pa.int64())

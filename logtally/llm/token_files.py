@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.llm.texts import slices
-from logtally.llm.tokens import encoder
+from logtally.llm.tokens import ENCODED_BYTES, encoder
 from logtally.session import materialize
 
 
@@ -84,7 +84,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int) -
         known = encoder(tokenizer)
         bits = max(end_id, known.tokenizer.get_vocab_size() - 1).bit_length()
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=ENCODED_BYTES):
                 ids, first = known.encode(part.column("text"))
                 ids = np.insert(ids, first[1:], end_id)
                 starts = first[:-1] + np.arange(part.num_rows)

@@ -35,6 +35,25 @@ def test_pieces_give_the_ids_of_whole_texts(name):
     assert encoder.count(pa.array(texts)).tolist() == [len(x) for x in ids_of(name, texts)]
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_a_word_is_encoded_once_whatever_follows_it(name):
+    encoder = Encoder(tokenizer_path(name))
+    texts = ["One word, a word. a word! a word9 a word's a word", "x<|endoftext|>y <|endoftext|>, it's 'll,'ve"]
+    ids, _ = encoder.encode(pa.array(texts[:1]))
+    assert sorted(encoder.known.to_pylist()) == [b" a", b" word", b"!", b"'s", b",", b".", b"9", b"One"]
+    assert ids.tolist() == ids_of(name, texts[:1])[0]
+    ids, first = encoder.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == ids_of(name, texts)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_full_memory_is_emptied(name, monkeypatch):
+    monkeypatch.setattr("logtally.llm.tokens.REMEMBERED", 6)
+    encoder = Encoder(tokenizer_path(name))
+    for text in ("one two three", "two three four, five", "six one, two three four five seven eight", "one two", ""):
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(name, [text])[0]
+
+
 def test_counts(documents, nothing):
     rows = odd_rows()
     expected = Counter((r[0], len((r[1] or "").encode()), len(ids), len(ids) > 512)
