follow_totals_feed: keep the last counts of a center's day in one state

Symptom: The feed spent nearly all its CPU time in Python, although each message only needs one subtraction.
Evidence: Spark called Python once for each window and center, 25,272 times for 67,009 messages. The stage with these calls took 107 task seconds, and Python took 10,363 CPU seconds per input GB.
Fix: The stream is now grouped by center and day, and the state holds the last count of each window of that day. Counts go to Python as text, so those beyond 2**53 stay exact. The state has a new form, so a reader that ran before needs a new checkpoint and replays the changelog from its first message.
Effect: at 1 GB of input CPU 1528 -> 248 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10714 -> 491 s, shuffle 0.17 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.19 GB, longest task 64 -> 7 s, peak JVM execution memory of a task 34 -> 35 MB; with hot keys, at 1 GB of input CPU 1933 -> 294 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -6,9 +6,10 @@ last count of its window and center, which Spark keeps for the reader as keyed s
 Every reader has a checkpoint of its own with its position and these counts. So each one
 sees every message, and a restarted one goes on where it stopped.
 
-The state holds one number for each window and center. Where these are many millions, let
-Spark keep them on disk: set ``spark.sql.streaming.stateStore.providerClass`` to its RocksDB
-provider.
+Spark calls Python once for each key and micro-batch, which costs far more than the few messages
+of one window. So a key is a center's day, and its state holds one number for each window of that
+day. Where days and centers are many millions, let Spark keep them on disk: set
+``spark.sql.streaming.stateStore.providerClass`` to its RocksDB provider.
 """
 
 from __future__ import annotations
@@ -17,26 +18,34 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from logtally.operators.changelog import KEY
+from logtally.functions.times import window_start
 from logtally.operators.totals import decode_totals
 from logtally.sources.topics import write_folder_topic
 
-ADDED = "offset long, value string, start timestamp, end timestamp, center string, added long"
+DAY_SECONDS = 86_400
 
 
 def _differences(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Each message's count minus the one before it; the last count stays in ``state``."""
+    """Each message's count minus the one before it in its window; the last counts stay in ``state``."""
     messages = pd.concat(parts).sort_values("offset", ignore_index=True)
-    counted = messages["log_count"].dropna().astype("int64")
-    last = state.get[0] if state.exists else 0
-    if len(counted):
-        messages["added"] = counted.diff().fillna(counted.iloc[0] - last).astype("Int64")
-        state.update((int(counted.iloc[-1]),))
-    else:
-        messages["added"] = pd.array([pd.NA] * len(messages), dtype="Int64")
+    last = {}
+    if state.exists:
+        starts, ends, counts = state.get
+        last = dict(zip(zip(starts, ends), counts))
+    added = []
+    for start, end, count in zip(messages["start"], messages["end"], messages["log_count"]):
+        if count is None:
+            added.append(None)
+        else:
+            added.append(int(count) - last.get((start, end), 0))
+            last[start, end] = int(count)
+    if last:
+        state.update(([start for start, _ in last], [end for _, end in last], list(last.values())))
+    messages["added"] = pd.array(added, dtype="Int64")
     yield messages[["offset", "value", "start", "end", "center", "added"]]
 
 
@@ -49,9 +58,18 @@ def added_by_message(changelog: DataFrame) -> DataFrame:
     do. A message without a readable count adds null and is skipped by the next one.
     """
     decoded = decode_totals(changelog, keep=("offset", "value"))
-    return decoded.groupBy(*KEY).applyInPandasWithState(
-        _differences, ADDED, "last long", "append", GroupStateTimeout.NoTimeout
+    # Numbers go as text, since pandas turns whole numbers beside a null into inexact ones.
+    by_day = decoded.select(
+        "offset", "value", "center", F.col("log_count").cast("string"),
+        *[F.unix_micros(name).cast("string").alias(name) for name in ("start", "end")],
+        F.unix_micros(window_start(F.col("start"), DAY_SECONDS)).alias("day"),
+    ).groupBy("center", "day")
+    added = by_day.applyInPandasWithState(
+        _differences, "offset long, value string, start string, end string, center string, added long",
+        "starts array<string>, ends array<string>, counts array<long>", "append", GroupStateTimeout.NoTimeout,
     )
+    times = {name: F.timestamp_micros(F.col(name).cast("long")) for name in ("start", "end")}
+    return added.withColumns(times)
 
 
 def start_feed(changelog: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -43,6 +43,27 @@ def test_feed_adds_the_same_wherever_it_stops(spark, scratch, cut):
     assert [r.added for r in got] == [3, 2, 2, 0, None, 7, 1]
 
 
+def test_windows_of_a_day_share_a_state(spark, scratch):
+    """Windows of three days, some without a center, a start, an end or a readable count, and counts beyond 2**53."""
+    draw = random.Random(6)
+    rows, last, want = [], {}, []
+    for offset in range(1500):
+        minutes = draw.choice([None, *range(0, 3 * 1440, 60)])
+        start = None if minutes is None else f"{T0 + timedelta(minutes=minutes):%Y-%m-%dT%H:%M:%S.000Z}"
+        end = draw.choice([None, "2025-03-09T00:00:00.000Z"])
+        center = draw.choice([None, "Tokyo", "tokyo", "London"])
+        count = draw.choice([None, offset, 2**60 + offset])
+        rows.append((offset, json.dumps({"start": start, "end": end, "center": center, "log_count": count})))
+        want.append((offset, None if count is None else count - last.get((start, end, center), 0)))
+        if count is not None:
+            last[start, end, center] = count
+    feed_in(spark, rows, "offset long, value string", f"{scratch}/topic", [400, 401, 900],
+            lambda topic: start_feed(topic, f"{scratch}/out", f"{scratch}/checkpoint"))
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/out").select("offset", "added").collect())) == want
+    # One state for each of four centers and three days, and one for each center's messages without a start.
+    assert spark.read.format("statestore").load(f"{scratch}/checkpoint").count() == 16
+
+
 def test_resends_are_dropped_for_an_hour(spark, scratch):
     draw = random.Random(4)
     minutes = sorted(draw.randrange(0, 600) for _ in range(120))
