@@ -71,17 +71,14 @@ def strict_record(variant: Column) -> Column:
     is an object whose members ``time``, ``logLevel``, ``center`` and
     ``content`` are all JSON strings. The four fields are set only when valid.
     """
-    fields = {name: _field(variant, name) for name in RECORD_FIELDS}
     valid = F.lit(True)
     for name in RECORD_FIELDS:
-        valid = valid & _is_string(fields[name])
-    valid = F.coalesce(valid, F.lit(False))
-    return F.struct(
-        valid.alias("valid"),
-        *[
-            F.when(valid, F.try_variant_get(fields[name], "$", "string")).alias(name)
-            for name in RECORD_FIELDS
-        ],
+        valid = valid & _is_string(_field(variant, name))
+    texts = [F.try_variant_get(variant, f"$.{name}", "string").alias(name) for name in RECORD_FIELDS]
+    nulls = [F.lit(None).cast("string").alias(name) for name in RECORD_FIELDS]
+    # One CASE around the whole record, so that ``valid`` is computed once and not for each field.
+    return F.when(valid, F.struct(F.lit(True).alias("valid"), *texts)).otherwise(
+        F.struct(F.lit(False).alias("valid"), *nulls)
     )
 
 
@@ -97,29 +94,27 @@ def record_fault(time: Column, level: Column, center: Column) -> Column:
     )
 
 
-def reject_reason(value: Column, keys: Column, variant: Column) -> Column:
+def reject_reason(value: Column, record: Column, keys: Column, variant: Column) -> Column:
     """The archiver's first failed check for a message, or null when it passes.
 
     Checks in order: ``null``, ``not_json``, ``duplicate_key``,
     ``missing_field``, ``not_string``, ``bad_time``, ``too_long``.
 
-    ``keys`` are the member names of the message's object, null when it is
-    not one JSON object, and ``variant`` is its JSON value, which is null when a name is repeated at any depth. They come from an earlier
+    ``record`` is the message's :func:`strict_record`. A valid one has passed all checks but the
+    last two, so the other arguments are read only for the rest. ``keys`` are the member names of the
+    message's object, null when it is not one JSON object, and ``variant`` is its JSON value, which is
+    null when a name is repeated at any depth. They come from an earlier
     projection: a CASE expression does not share subexpressions between its
     branches (see :func:`logtally.operators.records.with_reject_reason`).
     """
     present = F.lit(True)
     for name in RECORD_FIELDS:
         present = present & F.array_contains(keys, F.lit(name))
-    strings = F.lit(True)
-    for name in RECORD_FIELDS:
-        strings = strings & _is_string(_field(variant, name))
-    texts = [F.try_variant_get(variant, f"$.{name}", "string") for name in ("time", "logLevel", "center")]
     return (
-        F.when(value.isNull(), F.lit("null"))
+        F.when(record["valid"], record_fault(record["time"], record["logLevel"], record["center"]))
+        .when(value.isNull(), F.lit("null"))
         .when(keys.isNull(), F.lit("not_json"))
         .when(variant.isNull(), F.lit("duplicate_key"))
         .when(~present, F.lit("missing_field"))
-        .when(~F.coalesce(strings, F.lit(False)), F.lit("not_string"))
-        .otherwise(record_fault(*texts))
+        .otherwise(F.lit("not_string"))
     )

@@ -225,33 +225,32 @@ def format_archive_lines(archive: DataFrame) -> DataFrame:
 
 
 def with_reject_reason(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``_variant``, the message's JSON value, and ``reason``, its first failed archive check."""
-    parsed = _with_variant(messages, value)
-    keyed = computed_once(parsed, _keys=F.when(F.col("_whole"), F.json_object_keys(F.col(value))))
-    return computed_once(keyed, reason=reject_reason(F.col(value), F.col("_keys"), F.col("_variant")))
+    """Add ``_record``, the message's strict record, and ``reason``, its first failed archive check."""
+    parsed = computed_once(_with_variant(messages, value), _record=strict_record(F.col("_variant")))
+    # A valid record has all its members, so only other messages are parsed again for their names.
+    named = F.col("_whole") & ~F.col("_record.valid")
+    keyed = computed_once(parsed, _keys=F.when(named, F.json_object_keys(F.col(value))))
+    reason = reject_reason(F.col(value), F.col("_record"), F.col("_keys"), F.col("_variant"))
+    return computed_once(keyed, reason=reason)
 
 
 def check_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each message's first failed archive check and, when it passes, its typed row.
 
     Columns: offset, any ``keep`` columns, value, reason (null when valid)
-    and the four archive columns (null unless valid). One JSON parse per
-    message serves the checks and the field values.
+    and the four archive columns (null unless valid). The checks and the field
+    values share one decoded record.
     """
     extra = [c for c in keep if c not in ("offset", "value")]
     checked = with_reject_reason(messages.select("offset", *extra, "value"))
-    field = {
-        name: F.try_variant_get(F.col("_variant"), f"$.{name}", "string")
-        for name in ("time", "logLevel", "center", "content")
-    }
     ok = F.col("reason").isNull()
     return checked.select(
         "offset",
         *extra,
         "value",
         "reason",
-        F.when(ok, archive_time(field["time"])).alias("log_time_stamp"),
-        F.when(ok, field["logLevel"]).alias("log_level"),
-        F.when(ok, field["center"]).alias("log_center"),
-        F.when(ok, field["content"]).alias("log_content"),
+        F.when(ok, archive_time(F.col("_record.time"))).alias("log_time_stamp"),
+        F.when(ok, F.col("_record.logLevel")).alias("log_level"),
+        F.when(ok, F.col("_record.center")).alias("log_center"),
+        F.when(ok, F.col("_record.content")).alias("log_content"),
     )

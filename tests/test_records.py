@@ -231,3 +231,10 @@ def test_messages_are_parsed_once(spark, sf0001):
                checked.where("reason IS NULL AND log_level = 'INFO'")):
         plan = df._jdf.queryExecution().optimizedPlan().toString().lower()
         assert plan.count("from_json(") <= 2 and plan.count("parsejson(") <= 1, plan
+
+
+def test_each_field_is_decoded_once_for_its_check_and_its_value(spark):
+    messages = spark.createDataFrame([], "offset long, value string")
+    for checked in (check_messages(messages), validate_messages(messages)):
+        plan = checked._jdf.queryExecution().analyzed().toString()
+        assert plan.count("try_variant_get(") == 8  # type and text of four fields
